@@ -1,0 +1,44 @@
+"""Joins of a large, skewed record stream to a dimension keyed by the join key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_HOT_KEYS = 1000
+
+
+def hot_keys(df: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = 1) -> DataFrame:
+    """The ``max_hot_keys`` most frequent non-null keys of ``df`` holding at least
+    ``min_rows`` rows (a distributed top-k, so the result has a fixed bound)."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= min_rows)
+        .orderBy(F.col("_rows").desc())
+        .limit(max_hot_keys)
+        .select(key)
+    )
+
+
+def skewed_dimension_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """``facts`` joined to ``dim`` (at most one row per key) on ``key``.
+
+    Rows of the busiest keys are joined against a broadcast of just their
+    dimension rows (at most ``max_hot_keys`` rows, since ``dim`` is unique per
+    key), so a key holding a third of the facts never lands in one task.  The
+    remaining rows take a normal shuffle join, which adaptive execution may turn
+    into a broadcast when ``dim`` measures small.
+    """
+    hot = F.broadcast(hot_keys(facts, key, max_hot_keys))
+    dim_hot = dim.join(hot, on=key, how="left_semi")
+    hot_part = facts.join(hot, on=key, how="left_semi").join(F.broadcast(dim_hot), on=key, how=how)
+    cold_part = facts.join(hot, on=key, how="left_anti").join(dim, on=key, how=how)
+    return hot_part.unionByName(cold_part)
