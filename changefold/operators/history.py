@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold import schemas
-from changefold.operators.timeline import USER_SIDE, is_live
+from changefold.operators.timeline import STATE_SIDE, USER_SIDE, is_live
 
-_EMPTY_MAP = F.create_map().cast(schemas.PAGEVIEWS_MAP)
 
 
 def fold_updates(timeline: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def fold_updates(timeline: DataFrame) -> DataFrame:
     ``k``/``page`` are the carried view's time as decimal text and page (null
     without a view); ``is_first`` marks the key's first update.
     """
-    return timeline.where(is_live("user")).select(
+    return timeline.where(is_live("user") & (F.col("side") != STATE_SIDE)).select(
         "key",
         "seq",
         "chunk",

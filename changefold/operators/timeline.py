@@ -17,6 +17,7 @@ from changefold.operators.validation import valid_users, valid_views
 
 USER_SIDE = 0
 VIEW_SIDE = 1
+STATE_SIDE = -1  # a stored state row, sorted before the records it precedes
 
 _USER_STATE = "struct<live:boolean,userid:string,regionid:string,gender:string,registertime:bigint>"
 _VIEW_STATE = "struct<viewtime:bigint,pageid:string>"
@@ -73,12 +74,16 @@ def join_timeline(
     views: DataFrame,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Every valid record (redelivered copies once) with the key's state.
 
     Columns added: ``user`` (current user after the record, ``live`` false or
     null when none), ``user_before`` (the same before it), ``view`` (latest
     view), ``first_upsert`` (seq and userid of the key's first upsert so far).
+    ``initial`` holds stored per-key state from earlier input as log rows with
+    ``side`` = ``STATE_SIDE`` and a ``seq`` below every record; they seed the
+    scan and are returned too (callers drop them).
     """
     carries = [
         Carry("user", "user_set"),
@@ -86,8 +91,11 @@ def join_timeline(
         Carry("view", "view_set"),
         Carry("first_upsert", "upsert", mode="first"),
     ]
+    log = join_log(users, views)
+    if initial is not None:
+        log = log.unionByName(initial)
     return keyed_scan(
-        join_log(users, views),
+        log,
         "key",
         ["seq", "side", "partition", "offset"],
         carries,
