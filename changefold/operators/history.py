@@ -30,11 +30,11 @@ def fold_updates(timeline: DataFrame) -> DataFrame:
     ``k``/``page`` are the carried view's time as decimal text and page (null
     without a view); ``is_first`` marks the key's first update.
     """
+    chunks = ["chunk", "last_chunk"] if "chunk" in timeline.columns else []
     return timeline.where(is_live("user") & (F.col("side") != STATE_SIDE)).select(
         "key",
         "seq",
-        "chunk",
-        "last_chunk",
+        *chunks,
         "timestamp",
         F.col("first_upsert.userid").alias("userid"),
         F.col("view.viewtime").cast("string").alias("k"),
@@ -94,9 +94,16 @@ def running_histories(updates: DataFrame, keep: tuple[str, ...] = (), emit: str
     """
     by_entry = Window.partitionBy("key", "k").orderBy("seq")
     has_view = F.col("k").isNotNull()
-    events = updates.withColumn("next_seq", F.when(has_view, F.lead("seq").over(by_entry))).withColumn(
-        "next_chunk", F.when(has_view, F.lead("chunk").over(by_entry))
-    )
+    events = updates.withColumn("next_seq", F.when(has_view, F.lead("seq").over(by_entry)))
+    split = "chunk" in updates.columns
+    if not split:
+        # No key was split: one window per key, reusing the scan's partitioning.
+        w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = events.withColumn(
+            "trail", F.collect_list(F.when(has_view, F.struct("k", "page", "next_seq"))).over(w)
+        ).withColumn("base", F.lit(None).cast(schemas.PAGEVIEWS_MAP))
+        return _emit_maps(running, has_view, keep, emit)
+    events = events.withColumn("next_chunk", F.when(has_view, F.lead("chunk").over(by_entry)))
 
     # Map in force at the start of each later chunk of a hot key.
     carried = (
@@ -121,6 +128,12 @@ def running_histories(updates: DataFrame, keep: tuple[str, ...] = (), emit: str
     running = events.withColumn(
         "trail", F.collect_list(F.when(has_view, F.struct("k", "page", "next_seq"))).over(w)
     )
+    joined = running.join(carried, on=["key", "chunk"], how="left")
+    return _emit_maps(joined, has_view, keep, emit)
+
+
+def _emit_maps(running: DataFrame, has_view: F.Column, keep, emit) -> DataFrame:
+    """Turns each row's trail of entry events (and carried base map) into its map."""
     if emit is not None:
         running = running.where(F.col(emit))
     in_force = F.filter(F.col("trail"), lambda e: e["next_seq"].isNull() | (e["next_seq"] > F.col("seq")))
@@ -131,8 +144,7 @@ def running_histories(updates: DataFrame, keep: tuple[str, ...] = (), emit: str
     pageviews = F.when(F.col("is_first") & ~has_view, F.lit(None).cast(schemas.PAGEVIEWS_MAP)).otherwise(
         merged.cast(schemas.PAGEVIEWS_MAP)
     )
-    joined = running.join(carried, on=["key", "chunk"], how="left")
-    return joined.select("key", "seq", *keep, "userid", pageviews.alias("pageviews"))
+    return running.select("key", "seq", *keep, "userid", pageviews.alias("pageviews"))
 
 
 def latest_per_interval(updates: DataFrame, interval: str = "30 seconds") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT_KEYS = 1000
+DEFAULT_MIN_HOT_ROWS = 1 << 16
 
 
 def hot_keys(df: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = 1) -> DataFrame:
@@ -28,16 +29,23 @@ def skewed_dimension_join(
     key: str,
     how: str = "left",
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """``facts`` joined to ``dim`` (at most one row per key) on ``key``.
 
-    Rows of the busiest keys are joined against a broadcast of just their
-    dimension rows (at most ``max_hot_keys`` rows, since ``dim`` is unique per
-    key), so a key holding a third of the facts never lands in one task.  The
+    Rows of the busiest keys (at most ``max_hot_keys`` keys with at least
+    ``min_hot_rows`` rows; the bounded list is taken to the driver once) are
+    joined against a broadcast of just their dimension rows (at most
+    ``max_hot_keys`` rows, since ``dim`` is unique per key), so a key holding a
+    third of the facts never lands in one task.  Without hot keys this is a
+    plain join.  The
     remaining rows take a normal shuffle join, which adaptive execution may turn
     into a broadcast when ``dim`` measures small.
     """
-    hot = F.broadcast(hot_keys(facts, key, max_hot_keys))
+    rows = hot_keys(facts, key, max_hot_keys, min_rows=min_hot_rows).collect()
+    if not rows:
+        return facts.join(dim, on=key, how=how)
+    hot = F.broadcast(facts.sparkSession.createDataFrame(rows, facts.select(key).schema))
     dim_hot = dim.join(hot, on=key, how="left_semi")
     hot_part = facts.join(hot, on=key, how="left_semi").join(F.broadcast(dim_hot), on=key, how=how)
     cold_part = facts.join(hot, on=key, how="left_anti").join(dim, on=key, how=how)

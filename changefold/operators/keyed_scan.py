@@ -8,7 +8,8 @@ so a key holding a third of the input would serialise a third of the job.
 ``keyed_scan`` splits such keys into consecutive order ranges (chunks):
 
 1. A key-count pass (partially aggregated) finds at most ``max_hot_keys`` keys
-   holding more than ``chunk_rows`` rows.  Only that bounded list is broadcast.
+   holding more than ``chunk_rows`` rows.  Only that bounded list is broadcast;
+   when it is empty, the scan is a single window and nothing else.
 2. Each hot key's order range is cut into chunks of about ``chunk_rows`` rows;
    every other key is a single chunk.
 3. For hot chunks a per-chunk summary (last / first non-null of each carried
@@ -47,24 +48,25 @@ class Carry:
     before: bool = False
 
 
-def hot_key_chunks(
+def hot_key_ranges(
     df: DataFrame,
     key: str,
     order: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """Adds ``chunk`` (0 for ordinary keys) and ``last_chunk`` to ``df``.
-
-    Hot keys are the busiest keys above ``chunk_rows`` rows, at most
-    ``max_hot_keys`` of them (a distributed top-k), so the broadcast list has a
-    fixed bound whatever the input size.  A hot key's ``order`` range is cut
-    into equal-width ranges expected to hold ``chunk_rows`` rows each.
+) -> DataFrame | None:
+    """The busiest keys above ``chunk_rows`` rows with their chunk geometry, or
+    None when no key is that hot.
+
+    A distributed top-k keeps at most ``max_hot_keys`` keys, so the list (taken
+    to the driver once, then broadcast) has a fixed bound whatever the input
+    size.  A hot key's ``order`` range is cut into equal-width ranges expected
+    to hold ``chunk_rows`` rows each.
     """
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
     )
-    hot = (
+    top = (
         stats.where(F.col("_n") > F.lit(chunk_rows))
         .orderBy(F.col("_n").desc())
         .limit(max_hot_keys)
@@ -78,14 +80,33 @@ def hot_key_chunks(
             "_hi",
         )
     )
+    rows = top.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, top.schema)
+
+
+def hot_key_chunks(
+    df: DataFrame,
+    key: str,
+    order: str,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> tuple[DataFrame, bool]:
+    """``df`` with ``chunk`` (0 for ordinary keys) and ``last_chunk`` added, and
+    whether any key was split.  Without hot keys ``df`` is returned unchanged."""
+    hot = hot_key_ranges(df, key, order, chunk_rows, max_hot_keys)
+    if hot is None:
+        return df, False
     chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long")
     last = F.floor((F.col("_hi") - F.col("_lo")) / F.col("_width")).cast("long")
-    return (
+    out = (
         df.join(F.broadcast(hot), on=key, how="left")
         .withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("long")))
         .withColumn("last_chunk", F.coalesce(last, F.lit(0).cast("long")))
         .drop("_lo", "_width", "_hi")
     )
+    return out, True
 
 
 def keyed_scan(
@@ -104,12 +125,21 @@ def keyed_scan(
     chunking.  With ``drop_copies``, rows equal on every ``order`` column are
     redelivered copies of one record (``order`` must then include the record
     id): they sit next to each other, change no state, and all but one are
-    dropped from the result.  Output keeps ``chunk`` and
-    ``last_chunk`` so later stages can stay partitioned by ``(key, chunk)``.
+    dropped from the result.
+
+    When keys were split the output has ``chunk`` and ``last_chunk`` columns
+    and is partitioned by ``(key, chunk)``; otherwise it has neither and is
+    partitioned by ``key``, which later per-key and per-``(key, x)`` stages
+    reuse without another exchange.
     """
-    chunked = hot_key_chunks(df, key, order[0], chunk_rows, max_hot_keys)
+    chunked, split = hot_key_chunks(df, key, order[0], chunk_rows, max_hot_keys)
     sources = sorted({(c.source, c.mode) for c in carries})
     ordering = F.struct(*order)
+    body = chunked.withColumn("_pos", F.lit(1)).select(
+        "*", *[F.col(src).alias(f"_{mode}_{src}") for src, mode in sources]
+    )
+    if not split:
+        return _finish(body, [key], order, carries, sources, drop_copies)
 
     # State carried into each chunk of a hot key from the chunks before it.
     summary = chunked.where(F.col("last_chunk") > 0).groupBy(key, "chunk").agg(
@@ -140,12 +170,13 @@ def keyed_scan(
         F.lit(0).alias("_pos"),
         *[F.col(f"_{mode}_{src}").alias(f"_{mode}_{src}") for src, mode in sources],
     )
-    body = chunked.withColumn("_pos", F.lit(1)).select(
-        "*", *[F.col(src).alias(f"_{mode}_{src}") for src, mode in sources]
-    )
     both = body.unionByName(carried_rows, allowMissingColumns=True)
+    return _finish(both, [key, "chunk"], order, carries, sources, drop_copies)
+
 
-    w = Window.partitionBy(key, "chunk").orderBy("_pos", *order)
+def _finish(both: DataFrame, by: list[str], order: list[str], carries: list[Carry], sources, drop_copies: bool) -> DataFrame:
+    """The single window over ``by`` that completes the scan."""
+    w = Window.partitionBy(*by).orderBy("_pos", *order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     cols = []
