@@ -38,6 +38,9 @@ STATE_SCHEMA = (
     "n_updates long, acc string, last_seq long"
 )
 UPDATES_SCHEMA = "key string, seq long, userid string, pageviews map<string,string>"
+# What the stateful step emits: maps travel as JSON text (fast to produce in
+# Python, parsed back in the JVM) instead of entry-by-entry Arrow conversion.
+_EMIT_SCHEMA = "key string, seq long, userid string, pageviews_json string"
 JOIN_SCHEMA = "key string, seq long, deleted boolean, userid string, viewtime long, pageid string"
 TABLE_SCHEMA = "key string, seq long, userid string, pageviews map<string,string>, deleted boolean"
 
@@ -61,45 +64,65 @@ def stream_log(users: DataFrame, views: DataFrame) -> DataFrame:
     return u.unionByName(pv)
 
 
+_IN_COLS = ("seq", "side", "live", "userid", "viewtime", "pageid")
+
+
+def _by_seq(row):
+    return row[0]
+
+
 def _fold_key(mode: str):
+    out_cols = [c.split(" ")[0] for c in (JOIN_SCHEMA if mode == "join" else _EMIT_SCHEMA).split(", ")]
+
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        # Plain Python lists: per-group pandas calls cost more than the fold.
+        rows = []
+        for pdf in batches:
+            rows.extend(pdf[list(_IN_COLS)].to_numpy(dtype=object).tolist())
+        rows.sort(key=_by_seq)
         if state.exists:
-            live, userid, viewtime, pageid, first_uid, n, acc, last_seq = state.get
-            acc = None if acc is None else json.loads(acc)
+            live, userid, viewtime, pageid, first_uid, n, text, last_seq = state.get
+            acc = None if text is None else json.loads(text)
         else:
-            live, userid, viewtime, pageid, first_uid, n, acc, last_seq = False, None, None, None, None, 0, None, None
+            live, userid, viewtime, pageid, first_uid, n, text, last_seq = False, None, None, None, None, 0, None, None
+            acc = None
+        k = key[0]
         out = []
-        for r in rows.itertuples(index=False):
-            if last_seq is not None and r.seq <= last_seq:
+        for seq, side, set_live, uid, vt, page in rows:
+            if last_seq is not None and seq <= last_seq:
                 continue  # a redelivered copy
-            last_seq = int(r.seq)
+            last_seq = seq
             was_live = live
-            if r.side == USER_SIDE:
-                live = bool(r.live)
+            if side == USER_SIDE:
+                live = bool(set_live)
                 if live:
-                    userid = r.userid
+                    userid = uid
                 elif was_live and mode == "join":
-                    out.append((key[0], last_seq, True, None, None, None))
+                    out.append((k, seq, True, None, None, None))
             else:
-                viewtime, pageid = r.viewtime, r.pageid
+                viewtime, pageid = vt, page
             if not live:
                 continue
             if mode == "join":
-                out.append((key[0], last_seq, False, userid, None if viewtime is None else int(viewtime), pageid))
+                out.append((k, seq, False, userid, None if viewtime is None else int(viewtime), pageid))
                 continue
-            entry = None if viewtime is None else {viewtime: pageid}
             if n == 0:
-                first_uid, acc = userid, entry
+                first_uid = userid
+                acc = None if viewtime is None else {viewtime: pageid}
             else:
-                acc = {**(acc or {}), **(entry or {})}
+                if acc is None:
+                    acc = {}
+                if viewtime is not None:
+                    acc[viewtime] = pageid
             n += 1
-            out.append((key[0], last_seq, first_uid, None if acc is None else dict(acc)))
-        state.update((live, userid, viewtime, pageid, first_uid, n, None if acc is None else json.dumps(acc), last_seq))
-        if mode == "last" and out:
+            text = None if acc is None else json.dumps(acc, ensure_ascii=False)
+            out.append((k, seq, first_uid, text))
+        state.update((live, userid, viewtime, pageid, first_uid, n, text, last_seq))
+        if not out:
+            return
+        if mode == "last":
             out = out[-1:]
-        cols = JOIN_SCHEMA if mode == "join" else UPDATES_SCHEMA
-        yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in cols.split(", ")])
+        yield pd.DataFrame(dict(zip(out_cols, map(list, zip(*out)))))
 
     return fold
 
@@ -113,13 +136,16 @@ def history_stream(users: DataFrame, views: DataFrame, mode: str = "updates") ->
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    return stream_log(users, views).groupBy("key").applyInPandasWithState(
+    rows = stream_log(users, views).groupBy("key").applyInPandasWithState(
         _fold_key(mode),
-        JOIN_SCHEMA if mode == "join" else UPDATES_SCHEMA,
+        JOIN_SCHEMA if mode == "join" else _EMIT_SCHEMA,
         STATE_SCHEMA,
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    if mode == "join":
+        return rows
+    return rows.select("key", "seq", "userid", F.from_json("pageviews_json", schemas.PAGEVIEWS_MAP).alias("pageviews"))
 
 
 def _run(query, timeout: float | None):
