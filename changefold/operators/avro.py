@@ -69,12 +69,13 @@ def spark_type(t) -> T.DataType:
 # ---------------------------------------------------------------- encoding
 
 
-def _varint_hex(n: Column) -> Column:
-    """Hex of the zig-zag varint of a long column."""
+def _varint_hex(n: Column, max_bytes: int = 10) -> Column:
+    """Hex of the zig-zag varint of a long column (``max_bytes`` 5 suffices for
+    lengths and counts, which are non-negative ints)."""
     n = n.cast("long")
     z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
     parts = []
-    for i in range(10):
+    for i in range(max_bytes):
         rest = F.shiftrightunsigned(z, 7 * i)
         more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
         byte = (rest.bitwiseAND(F.lit(0x7F))).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
@@ -85,7 +86,7 @@ def _varint_hex(n: Column) -> Column:
 
 def _string_hex(s: Column) -> Column:
     b = F.encode(s, "UTF-8")
-    return F.concat(_varint_hex(F.octet_length(b)), F.hex(b))
+    return F.concat(_varint_hex(F.octet_length(b), 5), F.hex(b))
 
 
 def _value_hex(c: Column, t) -> Column:
@@ -106,7 +107,7 @@ def _value_hex(c: Column, t) -> Column:
     if kind == "string":
         return _string_hex(c)
     if kind == "bytes":
-        return F.concat(_varint_hex(F.octet_length(c)), F.hex(c))
+        return F.concat(_varint_hex(F.octet_length(c), 5), F.hex(c))
     if kind == "boolean":
         return F.when(c, F.lit("01")).otherwise(F.lit("00"))
     if kind == "record":
@@ -118,10 +119,10 @@ def _value_hex(c: Column, t) -> Column:
             ),
             "",
         )
-        return F.when(F.size(c) == 0, F.lit("00")).otherwise(F.concat(_varint_hex(F.size(c)), body, F.lit("00")))
+        return F.when(F.size(c) == 0, F.lit("00")).otherwise(F.concat(_varint_hex(F.size(c), 5), body, F.lit("00")))
     if kind == "array":
         body = F.array_join(F.transform(c, lambda e: _value_hex(e, t["items"])), "")
-        return F.when(F.size(c) == 0, F.lit("00")).otherwise(F.concat(_varint_hex(F.size(c)), body, F.lit("00")))
+        return F.when(F.size(c) == 0, F.lit("00")).otherwise(F.concat(_varint_hex(F.size(c), 5), body, F.lit("00")))
     raise ValueError(f"unsupported Avro type {kind}")
 
 
