@@ -29,7 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_ROWS = 1 << 17
+# About 100 MB of scan rows per window task; hot keys are cut into ranges this size.
+DEFAULT_CHUNK_ROWS = 1 << 20
 DEFAULT_MAX_HOT_KEYS = 1000
 
 
@@ -61,8 +62,11 @@ def hot_key_ranges(
     A distributed top-k keeps at most ``max_hot_keys`` keys, so the list (taken
     to the driver once, then broadcast) has a fixed bound whatever the input
     size.  A hot key's ``order`` range is cut into equal-width ranges expected
-    to hold ``chunk_rows`` rows each.
+    to hold ``chunk_rows`` rows each.  An input of at most ``chunk_rows`` rows
+    cannot hold a hot key; a bounded count settles that without the key pass.
     """
+    if df.limit(chunk_rows + 1).count() <= chunk_rows:
+        return None
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
     )
@@ -187,7 +191,9 @@ def _finish(both: DataFrame, by: list[str], order: list[str], carries: list[Carr
     if drop_copies:
         ident = F.struct(*order)
         cols.append(F.coalesce(F.lag(ident).over(w) == ident, F.lit(False)).alias("_copy"))
-    out = both.select("*", *cols).where(F.col("_pos") == 1)
+    keep = F.col("_pos") == 1
     if drop_copies:
-        out = out.where(~F.col("_copy")).drop("_copy")
-    return out.drop("_pos", *[f"_{mode}_{src}" for src, mode in sources])
+        keep = keep & ~F.col("_copy")
+    helpers = {"_pos", "_copy", *[f"_{mode}_{src}" for src, mode in sources]}
+    out = both.select("*", *cols).where(keep)
+    return out.select(*[c for c in out.columns if c not in helpers])

@@ -83,7 +83,7 @@ def join_timeline(
     view), ``first_upsert`` (seq and userid of the key's first upsert so far).
     ``initial`` holds stored per-key state from earlier input as log rows with
     ``side`` = ``STATE_SIDE`` and a ``seq`` below every record; they seed the
-    scan and are returned too (callers drop them).
+    scan and are returned too, with any extra columns they carry.
     """
     carries = [
         Carry("user", "user_set"),
@@ -93,7 +93,7 @@ def join_timeline(
     ]
     log = join_log(users, views)
     if initial is not None:
-        log = log.unionByName(initial)
+        log = log.unionByName(initial, allowMissingColumns=True)
     return keyed_scan(
         log,
         "key",

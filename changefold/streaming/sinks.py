@@ -124,6 +124,17 @@ class VersionedTable:
         rows = self._latest(spark)
         return rows if with_tombstones else rows.where(~F.col("deleted")).drop("deleted")
 
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Commits ``rows`` as the whole table for ``batch_id`` (skipped when
+        that batch is already committed)."""
+        spark = rows.sparkSession
+        if batch_id in _committed(spark, self.root):
+            return
+        cols = [c.split(" ")[0] for c in self.schema.split(", ")]
+        attempt = uuid.uuid4().hex
+        rows.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/table/batch={batch_id}/attempt={attempt}")
+        _commit(spark, self.root, batch_id, attempt)
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Applies ``changes`` (at most one row per key, with ``seq``/``deleted``)."""
         spark = changes.sparkSession
