@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT_KEYS = 1000
-DEFAULT_MIN_HOT_ROWS = 1 << 16
+# A key is worth routing separately once it holds about 100 MB of facts.
+DEFAULT_MIN_HOT_ROWS = 1 << 20
 
 
 def hot_keys(df: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = 1) -> DataFrame:
@@ -42,7 +43,10 @@ def skewed_dimension_join(
     remaining rows take a normal shuffle join, which adaptive execution may turn
     into a broadcast when ``dim`` measures small.
     """
-    rows = hot_keys(facts, key, max_hot_keys, min_rows=min_hot_rows).collect()
+    # An input of fewer rows than the threshold has no hot key; a bounded count
+    # settles that without the key pass.
+    small = facts.limit(min_hot_rows).count() < min_hot_rows
+    rows = [] if small else hot_keys(facts, key, max_hot_keys, min_rows=min_hot_rows).collect()
     if not rows:
         return facts.join(dim, on=key, how=how)
     hot = F.broadcast(facts.sparkSession.createDataFrame(rows, facts.select(key).schema))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefold.operators.changelog import rekey
 from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_HOT_KEYS, Carry, keyed_scan
 from changefold.operators.validation import valid_users, valid_views
 
@@ -26,9 +27,7 @@ _FIRST_UPSERT = "struct<seq:bigint,userid:string>"
 
 def rekey_views(views: DataFrame) -> DataFrame:
     """Page views keyed by the viewing user's id; records without one are dropped."""
-    return views.where(F.col("value").isNotNull() & F.col("value.userid").isNotNull()).withColumn(
-        "key", F.col("value.userid")
-    )
+    return rekey(views.where(F.col("value").isNotNull()), F.col("value.userid"))
 
 
 def join_log(users: DataFrame, views: DataFrame) -> DataFrame:

@@ -59,9 +59,12 @@ def read_schema_versions(spark: SparkSession, input_dir: str, output: str | None
     out = output_dir(spark, output, "read_schema_versions")
     dec = decoded_records(spark, input_dir, reader_id).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(dec.where(F.col("error").isNotNull()).drop("userid", "pageviews"), f"{out}/quarantine")
-    return dec.where(F.col("error").isNull() & ~F.col("deleted")).select(
+    rows = dec.where(F.col("error").isNull() & ~F.col("deleted")).select(
         "partition", "offset", "key", "schema_id", "userid", "pageviews"
     )
+    write_table(rows, f"{out}/records", ["partition", "offset"])
+    dec.unpersist()
+    return spark.read.parquet(f"{out}/records")
 
 
 def history_current_table(spark: SparkSession, input_dir: str) -> DataFrame:

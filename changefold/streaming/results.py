@@ -89,7 +89,7 @@ def stream_user_pageviews_report(
     limit).  Batches are written once per id, so restarts and retries neither
     lose nor repeat a line.  Returns ``partition, offset, key, message``.
     """
-    out, cp = _dirs(spark, output, f"stream_user_pageviews_report")
+    out, cp = _dirs(spark, output, "stream_user_pageviews_report")
     rows = report_stream(spark, input_dir, group_id, max_files_per_trigger)
     writer = RetryingBatchWriter(
         f"{out}/sink",

@@ -1,0 +1,17 @@
+"""The skew-aware dimension join equals a plain join, hot keys or not."""
+
+from collections import Counter
+
+from changefold.operators.joins import skewed_dimension_join
+
+
+def test_skewed_join_equals_plain_join(spark):
+    # Made-up facts: one key holds most rows; some keys and a null key miss.
+    facts = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)], "k string, n int"
+    )
+    dim = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B"), ("c", "C")], "k string, d string")
+    plain = Counter(tuple(r) for r in facts.join(dim, "k", "left").select("k", "n", "d").collect())
+    for min_rows in (1 << 20, 10):
+        got = skewed_dimension_join(facts, dim, "k", min_hot_rows=min_rows).select("k", "n", "d").collect()
+        assert Counter(tuple(r) for r in got) == plain
