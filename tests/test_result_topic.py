@@ -13,9 +13,9 @@ from changefold.sources.captures import read_table
 from tests.oracle import norm
 
 
-@pytest.fixture(scope="module")
-def base(data_root):
-    return f"{data_root}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def base(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def _registry(spark, base):
