@@ -156,3 +156,34 @@ def latest_per_interval(updates: DataFrame, interval: str = "30 seconds") -> Dat
     w = Window.partitionBy("key", "window_start")
     flagged = flagged.withColumn("_last", F.col("seq") == F.max("seq").over(w))
     return running_histories(flagged, keep=("window_start",), emit="_last")
+
+
+def history_volume(updates: DataFrame) -> DataFrame:
+    """Per key, how much the history job publishes: ``n_updates``, ``n_entries``
+    (final map size) and ``emitted_entries``, the map entries summed over every
+    update, since each update re-emits the whole map.
+
+    An entry first carried by the key's j-th of n updates is re-emitted by the
+    n - j + 1 updates from there on, so the sum needs only a rank per update and
+    the first update of each view time; no map is built.
+    """
+    by_key = Window.partitionBy("key").orderBy("seq")
+    first_of_entry = F.col("seq") == F.min("seq").over(Window.partitionBy("key", "k"))
+    ranked = updates.select(
+        "key",
+        F.row_number().over(by_key).alias("rank"),
+        (F.col("k").isNotNull() & first_of_entry).alias("new_entry"),
+    )
+    per_key = ranked.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_updates"),
+        F.count(F.when(F.col("new_entry"), 1)).alias("n_entries"),
+        F.sum(F.when(F.col("new_entry"), F.col("rank"))).alias("_ranks"),
+    )
+    return per_key.select(
+        "key",
+        "n_updates",
+        "n_entries",
+        (F.col("n_entries") * (F.col("n_updates") + 1) - F.coalesce(F.col("_ranks"), F.lit(0))).alias(
+            "emitted_entries"
+        ),
+    )

@@ -83,13 +83,14 @@ def history_current_table(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def report_rows(spark: SparkSession, input_dir: str, permissive: bool = False) -> DataFrame:
+def report_rows(spark: SparkSession, input_dir: str, permissive: bool = False,
+                decoded: DataFrame | None = None) -> DataFrame:
     """One report row per non-deleted result record, with its time stamp.
 
-    An undecodable value fails the job; with ``permissive`` it is skipped (use
-    ``report_quarantine`` to keep it).
+    An undecodable value fails the job; with ``permissive`` it is skipped.
+    ``decoded`` reuses records already decoded to the reader schema.
     """
-    dec = decoded_records(spark, input_dir, schemas.USER_PAGEVIEWS_SCHEMA_ID)
+    dec = decoded if decoded is not None else decoded_records(spark, input_dir, schemas.USER_PAGEVIEWS_SCHEMA_ID)
     if permissive:
         dec = dec.where(F.col("error").isNull())
     else:
@@ -116,7 +117,7 @@ def user_pageviews_report(spark: SparkSession, input_dir: str, output: str | Non
     if permissive:
         dec = dec.persist(StorageLevel.MEMORY_AND_DISK)
         write_table(dec.where(F.col("error").isNotNull()).drop("userid", "pageviews"), f"{out}/quarantine")
-    rows = report_rows(spark, input_dir, permissive).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = report_rows(spark, input_dir, permissive, decoded=dec).persist(StorageLevel.MEMORY_AND_DISK)
     rows.select("message").write.mode("errorifexists").text(f"{out}/lines")
     write_table(rows.drop("timestamp"), f"{out}/rows", ["partition", "offset"])
     rows.unpersist()

@@ -15,6 +15,7 @@ QUERIES = {
     "render_user_pageviews": (histories.render_user_pageviews, histories.RENDER_USER_PAGEVIEWS_SQL),
     "reduce_by_key": (histories.reduce_by_key, histories.REDUCE_BY_KEY_SQL),
     "coalesce_updates": (histories.coalesce_updates, histories.COALESCE_UPDATES_SQL),
+    "history_volume": (histories.history_volume, histories.HISTORY_VOLUME_SQL),
     "latest_by_key": (tables.latest_by_key, tables.LATEST_BY_KEY_SQL),
     "first_by_key": (tables.first_by_key, tables.FIRST_BY_KEY_SQL),
     "stream_to_table": (tables.stream_to_table, tables.STREAM_TO_TABLE_SQL),
