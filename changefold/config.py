@@ -7,6 +7,7 @@ only reads that setting; whoever builds the session decides where it points.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,16 @@ def build_session(app_name: str = "changefold", master: str | None = None, conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to a folder set with ``SparkContext.setCheckpointDir``.  Raises if
-    neither is configured: a machine-local default would break on a cluster.
+    Falls back to a folder set with ``SparkContext.setCheckpointDir``.  A local
+    session with neither gets a fresh temporary folder; any other session must
+    configure one, since a machine-local folder would break on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changefold-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

@@ -1,10 +1,9 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from changefold.config import RECOMMENDED_CONF
+from changefold.config import RECOMMENDED_CONF, checkpoint_root
 
 
 @pytest.fixture(scope="session")
@@ -14,12 +13,12 @@ def spark():
         .appName("changefold-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="changefold-tests-"))
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
+    checkpoint_root(s)  # the session's shared folder, or a temporary one when unset
     yield s
     s.stop()
 
