@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from changefold.config import build_session
+from changefold.config import build_session, ship_code_with_tasks
 from changefold.plans import details, histories, maintenance, results, tables, topics
 from changefold.streaming import history as stream_history
 from changefold.streaming import results as stream_results
@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output", help="output folder (default: fresh folder under spark.checkpoint.dir)")
     p.add_argument("--permissive", action="store_true", help="quarantine bad records instead of failing")
     args = p.parse_args(argv)
+    ship_code_with_tasks()
     spark = build_session(f"changefold-{args.job}")
     kwargs = {"permissive": True} if args.permissive and args.job in PERMISSIVE else {}
     rows = JOBS[args.job](spark, args.input, args.output, **kwargs)

@@ -26,6 +26,16 @@ RECOMMENDED_CONF = {
 }
 
 
+def ship_code_with_tasks() -> None:
+    """Sends this package's code to Python workers inside each task, for
+    clusters where it is not installed on the executors (otherwise install it
+    there, or pass it with ``--py-files``)."""
+    import changefold
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(changefold)
+
+
 def build_session(app_name: str = "changefold", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Session with the recommended settings; explicit ``conf`` entries win."""
     builder = SparkSession.builder.appName(app_name)
