@@ -12,7 +12,7 @@ from changefold.plans.results import HISTORY_FIELDS, READER_FIELDS
 from changefold.sources.captures import read_table
 from changefold.streaming.history import _dirs, _run
 from changefold.streaming.sinks import DEFAULT_RETRY_DELAY_SECONDS, RetryingBatchWriter, read_committed
-from changefold.streaming.sources import capture_input, read_capture_stream
+from changefold.streaming.sources import StreamInput, capture_input, read_capture_stream
 
 DECODED_SCHEMA = (
     "partition int, offset long, key string, schema_id int, deleted boolean, userid string, "
@@ -51,9 +51,11 @@ def stream_decode_topic(spark: SparkSession, input_dir: str, output: str | None
 
 
 def report_stream(spark: SparkSession, input_dir: str, group_id: str, max_files_per_trigger: int | None = None,
-                  permissive: bool = True) -> DataFrame:
+                  permissive: bool = True, records: StreamInput | None = None) -> DataFrame:
     """Streaming report rows for ``group_id``: per partition, records from the
-    group's committed offset on (or all records without a commit)."""
+    group's committed offset on (or all records without a commit).  Records
+    stream from ``records`` (default: the capture in ``input_dir``); registry
+    and commits are read from ``input_dir``."""
     registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas"))
     commits = (
         read_table(spark, input_dir, "committed_offsets")
@@ -61,8 +63,8 @@ def report_stream(spark: SparkSession, input_dir: str, group_id: str, max_files_
         .dropDuplicates(["partition"])
         .select("partition", "committed")
     )
-    stream = _records_once(read_capture_stream(spark, capture_input(input_dir, "history_records"),
-                                               "history_records", max_files_per_trigger))
+    src = records or capture_input(input_dir, "history_records")
+    stream = _records_once(read_capture_stream(spark, src, "history_records", max_files_per_trigger))
     # The commits table is one row per partition of the topic.
     started = stream.join(F.broadcast(commits), on="partition", how="left").where(
         F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
@@ -81,6 +83,7 @@ def stream_user_pageviews_report(
     spark: SparkSession, input_dir: str, output: str | None = None, group_id: str = "pageviews-report-1",
     delay: float = DEFAULT_RETRY_DELAY_SECONDS, attempts: int | None = None,
     max_files_per_trigger: int | None = None, timeout: float | None = 3600, write=None,
+    records: StreamInput | None = None,
 ) -> DataFrame:
     """The report consumer as a stream starting where ``group_id`` stopped.
 
@@ -90,7 +93,7 @@ def stream_user_pageviews_report(
     lose nor repeat a line.  Returns ``partition, offset, key, message``.
     """
     out, cp = _dirs(spark, output, "stream_user_pageviews_report")
-    rows = report_stream(spark, input_dir, group_id, max_files_per_trigger)
+    rows = report_stream(spark, input_dir, group_id, max_files_per_trigger, records=records)
     writer = RetryingBatchWriter(
         f"{out}/sink",
         {"rows": lambda b: b.select("partition", "offset", "key", "message")},

@@ -120,3 +120,12 @@ def test_user_names_modes(spark, base):
         details.user_names(spark, base).collect()  # some requests miss
     rows = details.user_names_permissive(spark, base).collect()
     assert rows and all(r.key == r.userid for r in rows)
+
+
+def test_lookup_strict_mode(spark, base):
+    from changefold.plans.details import lookup_dimension
+
+    rows = lookup_dimension(spark, base).collect()
+    assert any(r.name is None for r in rows)  # some viewers have no directory row
+    with pytest.raises(Exception):
+        lookup_dimension(spark, base, strict=True).collect()

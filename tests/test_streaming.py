@@ -97,3 +97,30 @@ def test_retrying_writer_writes_each_batch_once(spark, scratch):
                                  write=lambda df, path: (_ for _ in ()).throw(IOError("down")))
     with pytest.raises(IOError):
         always(batch, 0)
+
+
+def test_report_stream_restart_with_late_copies(spark, data_root, scratch):
+    from changefold.plans import results, topics
+    from changefold.streaming import results as SR
+
+    base = f"{data_root}/sf0.001"
+    records = read_table(spark, base, "history_records")
+    land = f"{scratch}/land"
+    first = records.where(F.col("offset") < 6)
+    second = records.where(F.col("offset") >= 4)  # offsets 4 and 5 arrive again
+    calls = {"n": 0}
+
+    def flaky(df, path):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise IOError("sink unavailable")  # made-up failure for the test
+        df.write.parquet(path)
+
+    for i, part in enumerate((first, second)):
+        part.coalesce(1).write.parquet(f"{land}/part={i}")
+        got = SR.stream_user_pageviews_report(spark, base, f"{scratch}/out", delay=0.01, write=flaky,
+                                              records=StreamInput(land))
+    started = topics.scan_resume(spark, base).select("partition", "offset")
+    expected = results.report_rows(spark, base, permissive=True).join(started, ["partition", "offset"]).drop("timestamp")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+    assert calls["n"] >= 3
