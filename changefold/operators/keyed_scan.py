@@ -18,8 +18,9 @@ so a key holding a third of the input would serialise a third of the job.
 4. That carried state is prepended to its chunk as one extra row, and a single
    window partitioned by ``(key, chunk)`` finishes the scan.
 
-The carried state only needs "latest non-null" and "earliest non-null" values,
-which compose across chunks, so the result equals one window over the whole key.
+The carried state only needs "latest non-null", "earliest non-null" or
+"largest" values, which compose across chunks, so the result equals one window
+over the whole key.
 """
 
 from __future__ import annotations
@@ -39,8 +40,9 @@ class Carry:
     """A column carried along a key in order.
 
     ``source`` is the value a row sets (null when it sets nothing).  ``mode`` is
-    ``"last"`` (latest non-null so far) or ``"first"`` (earliest non-null so far);
-    ``before`` excludes the row itself, giving the state the row found.
+    ``"last"`` (latest non-null so far), ``"first"`` (earliest non-null so far)
+    or ``"max"`` (largest so far); ``before`` excludes the row itself, giving
+    the state the row found.
     """
 
     name: str
@@ -113,6 +115,21 @@ def hot_key_chunks(
     return out, True
 
 
+def _chunk_summary(src: str, mode: str, ordering):
+    """What one chunk contributes to the state carried past it."""
+    if mode == "max":
+        return F.max(src)
+    pick = F.max_by if mode == "last" else F.min_by
+    return pick(F.col(src), F.when(F.col(src).isNotNull(), ordering))
+
+
+def _running(mode: str, col):
+    """The window aggregate carrying ``col`` along the rows of a frame."""
+    if mode == "max":
+        return F.max(col)
+    return (F.last if mode == "last" else F.first)(col, ignorenulls=True)
+
+
 def keyed_scan(
     df: DataFrame,
     key: str,
@@ -147,21 +164,14 @@ def keyed_scan(
 
     # State carried into each chunk of a hot key from the chunks before it.
     summary = chunked.where(F.col("last_chunk") > 0).groupBy(key, "chunk").agg(
-        *[
-            (F.max_by if mode == "last" else F.min_by)(
-                F.col(src), F.when(F.col(src).isNotNull(), ordering)
-            ).alias(f"_{mode}_{src}")
-            for src, mode in sources
-        ]
+        *[_chunk_summary(src, mode, ordering).alias(f"_{mode}_{src}") for src, mode in sources]
     )
     prior = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         key,
         "chunk",
         *[
-            (F.last if mode == "last" else F.first)(F.col(f"_{mode}_{src}"), ignorenulls=True)
-            .over(prior)
-            .alias(f"_{mode}_{src}")
+            _running(mode, F.col(f"_{mode}_{src}")).over(prior).alias(f"_{mode}_{src}")
             for src, mode in sources
         ],
     )
@@ -185,9 +195,8 @@ def _finish(both: DataFrame, by: list[str], order: list[str], carries: list[Carr
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     cols = []
     for c in carries:
-        fn = F.last if c.mode == "last" else F.first
         frame = before if c.before else upto
-        cols.append(fn(F.col(f"_{c.mode}_{c.source}"), ignorenulls=True).over(frame).alias(c.name))
+        cols.append(_running(c.mode, F.col(f"_{c.mode}_{c.source}")).over(frame).alias(c.name))
     if drop_copies:
         ident = F.struct(*order)
         cols.append(F.coalesce(F.lag(ident).over(w) == ident, F.lit(False)).alias("_copy"))

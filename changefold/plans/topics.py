@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.operators import offsets
+from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_HOT_KEYS, Carry, keyed_scan
 from changefold.operators.validation import quarantine, required_field_violations, user_reason, view_reason
 from changefold.plans.common import output_dir, topics, write_table
 from changefold.sources import captures
@@ -76,6 +77,34 @@ def quarantine_invalid_records(spark: SparkSession, input_dir: str, output: str
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def out_of_order_times(spark: SparkSession, input_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                       max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Per topic partition, records whose record time is earlier than that of
+    a record captured before them (lower offset), and by how much.
+
+    Producers' clocks run behind at times; this is why the jobs order by
+    arrival and never by record time.  Each partition is an ordered scan with a
+    running maximum, split into offset ranges for large partitions.
+    Returns ``topic, partition, records, late_records, max_lateness_ms``.
+    """
+    reports = None
+    for name in CAPTURES:
+        rows = read_table(spark, input_dir, name).select("partition", "offset", F.unix_micros("timestamp").alias("t"))
+        scanned = keyed_scan(rows, "partition", ["offset"], [Carry("seen", "t", mode="max", before=True)],
+                             drop_copies=True, chunk_rows=chunk_rows, max_hot_keys=max_hot_keys)
+        late = F.col("t") < F.col("seen")
+        report = scanned.groupBy("partition").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(late, 1)).alias("late_records"),
+            F.max(F.when(late, F.col("seen") - F.col("t"))).alias("_lag_us"),
+        ).select(
+            F.lit(name).alias("topic"), "partition", "records", "late_records",
+            F.floor(F.col("_lag_us") / 1000).cast("long").alias("max_lateness_ms"),
+        )
+        reports = report if reports is None else reports.unionByName(report)
+    return reports
+
+
 def consumer_lag(spark: SparkSession, input_dir: str) -> DataFrame:
     """Unread records per consumer group, topic and partition."""
     bounds = None
@@ -156,3 +185,21 @@ g AS (SELECT DISTINCT group_id, topic FROM c)
 SELECT g.group_id, g.topic, b.partition, b.end_offset, c.committed, b.end_offset - coalesce(c.committed, b.start) AS lag
 FROM g JOIN b USING (topic) LEFT JOIN c ON c.group_id = g.group_id AND c.topic = g.topic AND c.partition = b.partition
 """
+
+OUT_OF_ORDER_TIMES_SQL = """
+WITH r AS (
+  SELECT 'user_changes' AS topic, partition, "offset", epoch_us("timestamp") AS t
+  FROM (SELECT DISTINCT ON (partition, "offset") * FROM user_changes)
+  UNION ALL SELECT 'view_events', partition, "offset", epoch_us("timestamp")
+  FROM (SELECT DISTINCT ON (partition, "offset") * FROM view_events)
+  UNION ALL SELECT 'history_records', partition, "offset", epoch_us("timestamp")
+  FROM (SELECT DISTINCT ON (partition, "offset") * FROM history_records)
+), s AS (
+  SELECT topic, partition, t, max(t) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM r
+)
+SELECT topic, partition, count(*) AS records, count(*) FILTER (WHERE t < seen) AS late_records,
+       CAST(floor(max(seen - t) FILTER (WHERE t < seen) / 1000) AS BIGINT) AS max_lateness_ms
+FROM s GROUP BY topic, partition
+"""

@@ -28,6 +28,7 @@ QUERIES = {
     "check_required": (topics.check_required, topics.CHECK_REQUIRED_SQL),
     "quarantine_invalid_records": (topics.quarantine_invalid_records, topics.QUARANTINE_INVALID_RECORDS_SQL),
     "consumer_lag": (topics.consumer_lag, topics.CONSUMER_LAG_SQL),
+    "out_of_order_times": (topics.out_of_order_times, topics.OUT_OF_ORDER_TIMES_SQL),
     "user_names": (details.user_names_permissive, details.USER_NAMES_SQL),
     "lookup_dimension": (details.lookup_dimension, details.LOOKUP_DIMENSION_SQL),
     "merge_user_changes": (maintenance.merge_user_changes, tables.LATEST_BY_KEY_SQL),

@@ -74,3 +74,13 @@ def test_flagship_plan_stays_in_jvm(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_out_of_order_times_chunked_equals_plain(spark, data_root):
+    from changefold.plans.topics import out_of_order_times
+
+    base = f"{data_root}/sf0.001"
+    plain = out_of_order_times(spark, base)
+    chunked = out_of_order_times(spark, base, chunk_rows=7, max_hot_keys=20)
+    assert _rows(plain) == _rows(chunked)
+    assert sum(r.late_records for r in plain.collect()) > 0
