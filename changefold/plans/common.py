@@ -18,9 +18,11 @@ def output_dir(spark: SparkSession, output: str | None, job: str) -> str:
     return output.rstrip("/") if output else new_work_dir(spark, job)
 
 
-def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
-    """Writes ``df`` as parquet at a new ``path`` (never overwriting) and returns it."""
+def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, append: bool = False) -> str:
+    """Writes ``df`` as parquet at ``path`` and returns it: a new folder, or with
+    ``append`` new files added to an append-only one (a topic or update log).
+    Existing files are never overwritten."""
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("append" if append else "errorifexists").parquet(path)
     return path

@@ -67,20 +67,23 @@ def read_schema_versions(spark: SparkSession, input_dir: str, output: str | None
     return spark.read.parquet(f"{out}/records")
 
 
-def history_current_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def history_current_table(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Current per-user results rebuilt from the result topic: per key the record
     with the greatest offset (then partition) wins; a winning delete removes the
-    key; undecodable records are ignored."""
-    dec = decoded_records(spark, input_dir, schemas.USER_PAGEVIEWS_SCHEMA_ID)
+    key; undecodable records are written to ``<output>/quarantine`` and ignored."""
+    out = output_dir(spark, output, "history_current_table")
+    dec = decoded_records(spark, input_dir, schemas.USER_PAGEVIEWS_SCHEMA_ID).persist(StorageLevel.MEMORY_AND_DISK)
+    write_table(dec.where(F.col("error").isNotNull()).drop("userid", "pageviews"), f"{out}/quarantine")
     usable = dec.where(F.col("key").isNotNull() & F.col("error").isNull())
     win = usable.groupBy("key").agg(
         F.max_by(
             F.struct("partition", "offset", "deleted", "userid", "pageviews"), F.struct("offset", "partition")
         ).alias("w")
     )
-    return win.where(~F.col("w.deleted")).select(
-        "key", "w.partition", "w.offset", "w.userid", "w.pageviews"
-    )
+    current = win.where(~F.col("w.deleted")).select("key", "w.partition", "w.offset", "w.userid", "w.pageviews")
+    write_table(current, f"{out}/current", ["key"])
+    dec.unpersist()
+    return spark.read.parquet(f"{out}/current")
 
 
 def report_rows(spark: SparkSession, input_dir: str, permissive: bool = False,
@@ -184,5 +187,5 @@ def publish_user_pageviews(spark: SparkSession, input_dir: str, output: str | No
     topic = rows.select(
         "key", "seq", avro.encode_framed(F.struct("userid", "pageviews"), sid, registry[sid]).alias("value")
     )
-    write_table(topic, f"{out}/user_pageviews", ["key", "seq"])
+    write_table(topic, f"{out}/user_pageviews", ["key", "seq"], append=True)
     return spark.read.parquet(f"{out}/user_pageviews")
