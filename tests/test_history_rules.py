@@ -9,7 +9,7 @@ from changefold.operators.timeline import join_timeline
 from tests.cases import DEL, U, V, V_NULL, captures
 
 CASES = {
-    # The reference's own unit tests.
+    # Basic cases: nothing, a view alone, a user alone, views of other users.
     "R1 empty input": ([], []),
     "R2 view only": ([V(284221, "Page_15")], []),
     "R3 user only": ([U()], [None]),
@@ -19,7 +19,7 @@ CASES = {
         [U(), V(284221, "Page_15"), V(284222, "Page_17")],
         [None, {"284221": "Page_15"}, {"284221": "Page_15", "284222": "Page_17"}],
     ),
-    # Rules the reference's code implies.
+    # Further rules of the fold: null versus empty maps, deletes, order, repeats.
     "E1 null becomes empty": ([U(), U()], [None, {}]),
     "E2 only the last early view survives": ([V(1, "A"), V(2, "B"), U()], [{"2": "B"}]),
     "E3 the later page wins": ([U(), V(1, "A"), V(1, "B")], [None, {"1": "A"}, {"1": "B"}]),
