@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changefold import schemas
-from changefold.config import checkpoint_root
+from changefold.config import checkpoint_root, new_work_dir
 from changefold.operators import avro
 from changefold.operators.timeline import USER_SIDE, VIEW_SIDE, rekey_views
 from changefold.operators.validation import quarantine, valid_users, valid_views
@@ -196,8 +196,6 @@ def run_history_stream(
 
 
 def _dirs(spark: SparkSession, output: str | None, job: str) -> tuple[str, str]:
-    from changefold.config import new_work_dir
-
     out = output.rstrip("/") if output else new_work_dir(spark, job)
     return out, f"{out}/_checkpoint"
 
