@@ -69,6 +69,12 @@ def spark_type(t) -> T.DataType:
 # ---------------------------------------------------------------- encoding
 
 
+def _length_hex(n: Column) -> Column:
+    """Hex of the varint of a length or count: one byte (2n) below 64, which
+    nearly every string and map here is, else the general form."""
+    return F.when(n < 64, F.lpad(F.hex(n * 2), 2, "0")).otherwise(_varint_hex(n, 5))
+
+
 def _varint_hex(n: Column, max_bytes: int = 10) -> Column:
     """Hex of the zig-zag varint of a long column (``max_bytes`` 5 suffices for
     lengths and counts, which are non-negative ints)."""
@@ -86,7 +92,7 @@ def _varint_hex(n: Column, max_bytes: int = 10) -> Column:
 
 def _string_hex(s: Column) -> Column:
     b = F.encode(s, "UTF-8")
-    return F.concat(_varint_hex(F.octet_length(b), 5), F.hex(b))
+    return F.concat(_length_hex(F.octet_length(b)), F.hex(b))
 
 
 def _value_hex(c: Column, t) -> Column:
@@ -107,7 +113,7 @@ def _value_hex(c: Column, t) -> Column:
     if kind == "string":
         return _string_hex(c)
     if kind == "bytes":
-        return F.concat(_varint_hex(F.octet_length(c), 5), F.hex(c))
+        return F.concat(_length_hex(F.octet_length(c)), F.hex(c))
     if kind == "boolean":
         return F.when(c, F.lit("01")).otherwise(F.lit("00"))
     if kind == "record":
@@ -119,10 +125,10 @@ def _value_hex(c: Column, t) -> Column:
             ),
             "",
         )
-        return F.when(F.size(c) == 0, F.lit("00")).otherwise(F.concat(_varint_hex(F.size(c), 5), body, F.lit("00")))
+        return F.when(F.size(c) == 0, F.lit("00")).otherwise(F.concat(_length_hex(F.size(c)), body, F.lit("00")))
     if kind == "array":
         body = F.array_join(F.transform(c, lambda e: _value_hex(e, t["items"])), "")
-        return F.when(F.size(c) == 0, F.lit("00")).otherwise(F.concat(_varint_hex(F.size(c), 5), body, F.lit("00")))
+        return F.when(F.size(c) == 0, F.lit("00")).otherwise(F.concat(_length_hex(F.size(c)), body, F.lit("00")))
     raise ValueError(f"unsupported Avro type {kind}")
 
 

@@ -79,3 +79,10 @@ def test_round_trip_users(spark):
                                               for f in USERS["fields"]]).collect()[0]
     assert (back.registertime, back.userid, back.regionid, back.gender, back.error) == (7, "u", "r", "g", None)
     assert json.loads(json.dumps(USERS)) == USERS
+
+
+def test_encode_long_string_length(spark):
+    # A 100-byte string: its length 100 zig-zags to 200, the varint C8 01.
+    out = _hex(spark, [(1, "a" * 100, "", "")],
+               "registertime long, userid string, regionid string, gender string", 101, USERS)
+    assert out[0] == "0000000065" + "02" + "C801" + "61" * 100 + "00" + "00"
