@@ -152,7 +152,7 @@ def _run(query, timeout: float | None):
     query.awaitTermination(timeout)
     if query.isActive:
         query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout} s")
+        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout} s")
     if query.exception():
         raise query.exception()
 
@@ -176,14 +176,10 @@ def run_history_stream(
     """
     users = read_capture_stream(spark, users_src, "user_changes", max_files_per_trigger)
     views = read_capture_stream(spark, views_src, "view_events", max_files_per_trigger)
-    rows = history_stream(users, views, mode)
-    q = (
-        rows.writeStream.format("parquet")
-        .queryName(query_name or f"history-{mode}")
-        .option("checkpointLocation", f"{checkpoint}/updates")
-        .trigger(availableNow=True)
-        .start(f"{out}/updates")
-    )
+    writer = history_stream(users, views, mode).writeStream.format("parquet")
+    if query_name:
+        writer = writer.queryName(query_name)
+    q = writer.option("checkpointLocation", f"{checkpoint}/updates").trigger(availableNow=True).start(f"{out}/updates")
     bad = (
         quarantine(users, views)
         .writeStream.format("parquet")
