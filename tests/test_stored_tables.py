@@ -33,3 +33,15 @@ def test_iterations_are_separate_and_resume(spark, data_root, scratch):
     ok, msg = compare(second, histories.USER_PAGEVIEWS_UPDATES_SQL, base)
     assert ok, msg
     assert H.replay_iteration(spark, base, prefix="t", iteration=1, root=scratch).count() == n
+
+
+def test_repeated_runs_change_nothing(spark, data_root, scratch):
+    from changefold.plans import maintenance
+    from tests.oracle import norm
+
+    base = f"{data_root}/sf0.001"
+    for job in (maintenance.incremental_user_pageviews, maintenance.merge_user_changes):
+        root = f"{scratch}/{job.__name__}"
+        first = sorted(tuple(norm(v) for v in r) for r in job(spark, base, root).collect())
+        again = sorted(tuple(norm(v) for v in r) for r in job(spark, base, root).collect())
+        assert first == again and first
