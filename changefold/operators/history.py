@@ -8,10 +8,12 @@ update is stored unchanged, so a key whose only update carried no view keeps a
 null map while any later update makes it non-null (possibly empty).
 
 The reducer is associative, so the final history needs no ordered fold: it is
-the latest page per ``(key, viewtime)`` plus a per-key update count, both
-partially aggregated before any shuffle.  Only the running form (every
-intermediate map) needs order, and it is computed per ``(key, chunk)`` with the
-map carried into each chunk of a hot key built separately.
+the latest page per ``(key, viewtime)`` plus a per-key update count.  When no
+key was split these aggregations reuse the scan's partitioning by key (no
+further shuffle); for split hot keys they are partially aggregated before their
+shuffle.  Only the running form (every intermediate map) needs order; it runs
+per key, or per ``(key, chunk)`` with the map carried into each later chunk of
+a hot key built separately.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from changefold import schemas
 from changefold.operators.timeline import STATE_SIDE, USER_SIDE, is_live
 
 
-
 def fold_updates(timeline: DataFrame) -> DataFrame:
     """The updates the history fold consumes, one per live record.
 
