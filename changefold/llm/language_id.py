@@ -169,13 +169,14 @@ def train(
 
 
 def _floors(classes: np.ndarray, closest: np.ndarray) -> np.ndarray:
-    """Half the least cosine among labelled texts of a class or longer ones.  A class
-    with too few of them rejects nothing."""
-    top = int(classes.max()) + 1
-    floors = np.zeros(top + 1)
-    for c in range(top + 1):
-        if (classes == min(c, top - 1)).sum() >= LEAST_IN_CLASS:
-            floors[c] = closest[classes >= min(c, top - 1)].min() / 2
+    """Half the least cosine among labelled texts of a class or longer ones.
+
+    Longer texts come closer to their centroid, so a class with too few texts
+    takes the floor of the next shorter one; the shortest reject nothing.
+    """
+    floors = np.zeros(int(classes.max()) + 1)
+    for c in range(1, len(floors)):
+        floors[c] = closest[classes >= c].min() / 2 if (classes == c).sum() >= LEAST_IN_CLASS else floors[c - 1]
     return floors
 
 

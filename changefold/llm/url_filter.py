@@ -124,8 +124,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     """``(id, host, path, rule, verdict)`` for every row of ``pages``.
 
     ``rules`` has the columns ``host``, ``path`` (both not null) and ``verdict``,
-    ``allow`` or ``block``.  The longest rule that fits decides; a rule listed
-    under both verdicts blocks.  A URL without a rule is allowed.  Null URLs,
+    ``allow`` or ``block``.  The longest rule that fits decides, of equally
+    long ones the first by text; a rule listed under both verdicts blocks.  A URL without a rule is allowed.  Null URLs,
     and URLs without ``://``, have an empty host and path and no rule.
     """
     rules = rules.select(F.lower("host").alias("host"), "path", "verdict")
