@@ -4,14 +4,15 @@ Spark rejects a stream-stream left join in update mode and any outer join
 without watermarks, and a watermark would drop records the job must keep.  So
 both topics are unioned into one keyed stream and a single stateful operator
 (``applyInPandasWithState``, no timeout) keeps, per key: the current user, the
-latest view, the accumulator, and the highest ``seq`` applied.  Each
-micro-batch's records of a key are applied in ``seq`` order; records at or
-below the stored ``seq`` are redelivered copies and are skipped, even when the
-copy arrives in a later micro-batch.  State lives in the checkpoint (RocksDB
+latest view, the accumulator, and the highest ``seq`` applied from each topic.
+Each micro-batch's records of a key are applied in ``seq`` order; records at or
+below their topic's stored ``seq`` are redelivered copies and are skipped, even
+when the copy arrives in a later micro-batch.  State lives in the checkpoint (RocksDB
 when configured), so a restart resumes without losing or repeating updates.
 
-Streams must deliver both topics in ``seq`` order across micro-batches, as the
-job's topics do: records are folded in the order micro-batches bring them.
+Each stream must deliver its topic in ``seq`` order across micro-batches.  One
+topic may run ahead of the other: records are folded in the order micro-batches
+bring them, and none is dropped for that.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from changefold.streaming.sources import StreamInput, capture_input, read_captur
 
 STATE_SCHEMA = (
     "live boolean, userid string, viewtime string, pageid string, first_uid string, "
-    "n_updates long, acc string, last_seq long"
+    "n_updates long, acc string, last_user_seq long, last_view_seq long"
 )
 UPDATES_SCHEMA = "key string, seq long, userid string, pageviews map<string,string>"
 # What the stateful step emits: maps travel as JSON text (fast to produce in
@@ -47,16 +48,17 @@ TABLE_SCHEMA = "key string, seq long, userid string, pageviews map<string,string
 MODES = ("updates", "last", "join")
 
 
-def stream_log(users: DataFrame, views: DataFrame) -> DataFrame:
-    """Valid records of both topics as one flat keyed log (the only columns the
-    stateful step needs; view time as text so pandas never turns it to float)."""
+def stream_log(users: DataFrame, views: DataFrame, whole_values: bool = True) -> DataFrame:
+    """Records of both topics as one flat keyed log (the only columns the
+    stateful step needs; view time as text so pandas never turns it to float).
+    With ``whole_values``, records with a null field are left out."""
     v = F.col("value")
-    u = valid_users(users).select(
+    u = (valid_users(users) if whole_values else users.where(F.col("key").isNotNull())).select(
         "key", "seq", F.lit(USER_SIDE).alias("side"), v.isNotNull().alias("live"),
         v["userid"].alias("userid"), F.lit(None).cast("string").alias("viewtime"),
         F.lit(None).cast("string").alias("pageid"),
     )
-    pv = rekey_views(valid_views(views)).select(
+    pv = rekey_views(valid_views(views) if whole_values else views).select(
         "key", "seq", F.lit(VIEW_SIDE).alias("side"), F.lit(None).cast("boolean").alias("live"),
         F.lit(None).cast("string").alias("userid"), v["viewtime"].cast("string").alias("viewtime"),
         v["pageid"].alias("pageid"),
@@ -81,17 +83,17 @@ def _fold_key(mode: str):
             rows.extend(pdf[list(_IN_COLS)].to_numpy(dtype=object).tolist())
         rows.sort(key=_by_seq)
         if state.exists:
-            live, userid, viewtime, pageid, first_uid, n, text, last_seq = state.get
+            live, userid, viewtime, pageid, first_uid, n, text, *last = state.get
             acc = None if text is None else json.loads(text)
         else:
-            live, userid, viewtime, pageid, first_uid, n, text, last_seq = False, None, None, None, None, 0, None, None
+            live, userid, viewtime, pageid, first_uid, n, text, last = False, None, None, None, None, 0, None, [None, None]
             acc = None
         k = key[0]
         out = []
         for seq, side, set_live, uid, vt, page in rows:
-            if last_seq is not None and seq <= last_seq:
+            if last[side] is not None and seq <= last[side]:
                 continue  # a redelivered copy
-            last_seq = seq
+            last[side] = seq
             was_live = live
             if side == USER_SIDE:
                 live = bool(set_live)
@@ -117,7 +119,7 @@ def _fold_key(mode: str):
             n += 1
             text = None if acc is None else json.dumps(acc, ensure_ascii=False)
             out.append((k, seq, first_uid, text))
-        state.update((live, userid, viewtime, pageid, first_uid, n, text, last_seq))
+        state.update((live, userid, viewtime, pageid, first_uid, n, text, *last))
         if not out:
             return
         if mode == "last":
@@ -136,7 +138,7 @@ def history_stream(users: DataFrame, views: DataFrame, mode: str = "updates") ->
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    rows = stream_log(users, views).groupBy("key").applyInPandasWithState(
+    rows = stream_log(users, views, whole_values=mode != "join").groupBy("key").applyInPandasWithState(
         _fold_key(mode),
         JOIN_SCHEMA if mode == "join" else _EMIT_SCHEMA,
         STATE_SCHEMA,
@@ -157,6 +159,17 @@ def _run(query, timeout: float | None):
         raise query.exception()
 
 
+def _run_all(queries: list, timeout: float | None) -> None:
+    """Waits for all ``queries``; if one fails, none is left running."""
+    try:
+        for q in queries:
+            _run(q, timeout)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 def run_history_stream(
     spark: SparkSession,
     users_src: StreamInput,
@@ -166,7 +179,7 @@ def run_history_stream(
     mode: str = "updates",
     max_files_per_trigger: int | None = None,
     query_name: str | None = None,
-    timeout: float | None = 3600,
+    timeout: float | None = None,
 ) -> None:
     """Runs the history stream over everything available, then stops.
 
@@ -176,19 +189,21 @@ def run_history_stream(
     """
     users = read_capture_stream(spark, users_src, "user_changes", max_files_per_trigger)
     views = read_capture_stream(spark, views_src, "view_events", max_files_per_trigger)
+    ignored = quarantine(users, views)
+    if mode == "join":  # which only needs keys
+        ignored = quarantine(users.where(F.col("key").isNull()), views.where(F.col("value.userid").isNull()))
     writer = history_stream(users, views, mode).writeStream.format("parquet")
     if query_name:
         writer = writer.queryName(query_name)
     q = writer.option("checkpointLocation", f"{checkpoint}/updates").trigger(availableNow=True).start(f"{out}/updates")
     bad = (
-        quarantine(users, views)
+        ignored
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .trigger(availableNow=True)
         .start(f"{out}/quarantine")
     )
-    _run(q, timeout)
-    _run(bad, timeout)
+    _run_all([q, bad], timeout)
 
 
 def _dirs(spark: SparkSession, output: str | None, job: str) -> tuple[str, str]:
@@ -229,7 +244,7 @@ def stream_table_left_join_updates(spark: SparkSession, input_dir: str, output:
 
 
 def stream_publish_user_pageviews(spark: SparkSession, input_dir: str, output: str | None = None,
-                                  max_files_per_trigger: int | None = None, timeout: float | None = 3600) -> DataFrame:
+                                  max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
     """The deployed history job end to end: both topics streamed, every update
     published to ``<output>/user_pageviews`` as key, seq and a value framed with
     registered schema 103.  Exactly once through the file sink's log."""
@@ -245,13 +260,12 @@ def stream_publish_user_pageviews(spark: SparkSession, input_dir: str, output: s
          .trigger(availableNow=True).start(f"{out}/user_pageviews"))
     bad = (quarantine(users, views).writeStream.format("parquet").option("checkpointLocation", f"{cp}/quarantine")
            .trigger(availableNow=True).start(f"{out}/quarantine"))
-    _run(q, timeout)
-    _run(bad, timeout)
+    _run_all([q, bad], timeout)
     return spark.read.schema("key string, seq long, value binary").parquet(f"{out}/user_pageviews")
 
 
 def stream_user_pageviews_table(spark: SparkSession, input_dir: str, output: str | None = None,
-                                max_files_per_trigger: int | None = None, timeout: float | None = 3600) -> DataFrame:
+                                max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
     """Keeps a stored per-user history table current: after each micro-batch,
     each key updated in it gets its row replaced by its latest update."""
     out, cp = _dirs(spark, output, "stream_user_pageviews_table")

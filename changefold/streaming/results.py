@@ -28,7 +28,7 @@ def _records_once(stream: DataFrame) -> DataFrame:
 
 
 def stream_decode_topic(spark: SparkSession, input_dir: str, output: str | None = None,
-                        max_files_per_trigger: int | None = None, timeout: float | None = 3600) -> DataFrame:
+                        max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
     """Decodes the result topic as it arrives: writes every record's typed row
     to ``decoded`` and the undecodable ones also to ``quarantine``, once per
     micro-batch id.  Returns the decoded rows."""
@@ -82,7 +82,7 @@ def report_stream(spark: SparkSession, input_dir: str, group_id: str, max_files_
 def stream_user_pageviews_report(
     spark: SparkSession, input_dir: str, output: str | None = None, group_id: str = "pageviews-report-1",
     delay: float = DEFAULT_RETRY_DELAY_SECONDS, attempts: int | None = None,
-    max_files_per_trigger: int | None = None, timeout: float | None = 3600, write=None,
+    max_files_per_trigger: int | None = None, timeout: float | None = None, write=None,
     records: StreamInput | None = None,
 ) -> DataFrame:
     """The report consumer as a stream starting where ``group_id`` stopped.
@@ -128,7 +128,7 @@ def sink_with_retry(
 
 
 def stream_user_names(spark: SparkSession, input_dir: str, output: str | None = None,
-                      max_files_per_trigger: int | None = None, timeout: float | None = 3600) -> DataFrame:
+                      max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
     """The details producer as a stream: requests (landing in ``requested_at``
     order) are looked up in the directory, read once at start, and published
     to ``user_names`` as key plus a value framed with registered schema 106;

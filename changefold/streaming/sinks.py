@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
     ``attempt``), or None when nothing is committed yet."""
     try:
         return spark.read.schema("batch_id long, attempt string").json(_commit_log(root))
-    except Exception:  # the log folder does not exist yet
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":  # nothing is committed yet
+            return None
+        raise
 
 
 def _committed(spark: SparkSession, root: str) -> dict[int, str]:

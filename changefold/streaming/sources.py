@@ -11,15 +11,18 @@ from changefold import schemas
 
 @dataclass(frozen=True)
 class StreamInput:
-    """A folder to watch and, optionally, a file-name glob within it."""
+    """A folder to watch, or a glob of files and folders."""
 
     path: str
-    glob: str | None = None
 
 
 def capture_input(input_dir: str, name: str) -> StreamInput:
-    """The capture file ``<name>.parquet`` of an input folder, as a stream input."""
-    return StreamInput(input_dir.rstrip("/"), f"{name}.parquet")
+    """The capture ``<name>.parquet`` of an input folder, be it one file or a folder of parts.
+
+    Files that land there later are read by the next run.  The path is a glob,
+    because Spark streams a single file only through one.
+    """
+    return StreamInput(f"{input_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def read_capture_stream(
@@ -28,8 +31,6 @@ def read_capture_stream(
     """Streams table ``name`` with its declared schema; files are taken oldest
     first, so a producer that lands files in arrival order is read in order."""
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-    if src.glob:
-        reader = reader.option("pathGlobFilter", src.glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(src.path)

@@ -43,7 +43,7 @@ def latest_view_changes(batch: DataFrame) -> DataFrame:
 
 
 def stream_latest_by_key(spark: SparkSession, input_dir: str, output: str | None = None,
-                         max_files_per_trigger: int | None = None, timeout: float | None = 3600) -> DataFrame:
+                         max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
     """Current users table maintained from the users changelog stream: each
     micro-batch upserts its last record per key or removes the key on a delete.
     Returns the stored table: ``key, seq, registertime, userid, regionid, gender``."""
@@ -57,7 +57,7 @@ def stream_latest_by_key(spark: SparkSession, input_dir: str, output: str | None
 
 
 def stream_latest_views(spark: SparkSession, input_dir: str, output: str | None = None,
-                        max_files_per_trigger: int | None = None, timeout: float | None = 3600) -> DataFrame:
+                        max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
     """Latest page view per user maintained from the view stream.
     Returns the stored table: ``key, seq, viewtime, pageid``."""
     out, cp = _dirs(spark, output, "stream_latest_views")

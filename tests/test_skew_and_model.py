@@ -22,7 +22,7 @@ def test_chunked_scan_equals_plain(spark, data_root):
     base = f"{data_root}/sf0.001"
     users, views = read_table(spark, base, "user_changes"), read_table(spark, base, "view_events")
     plain = join_timeline(users, views)
-    chunked = join_timeline(users, views, chunk_rows=16, max_hot_keys=50)
+    chunked = join_timeline(users, views, chunk_rows=16)
     assert chunked.where("chunk > 0").count() > 0  # the hot path really ran
     up, uc = history.fold_updates(plain), history.fold_updates(chunked)
     assert _rows(history.final_histories(up)) == _rows(history.final_histories(uc))
@@ -58,7 +58,7 @@ def test_random_logs_match_model(spark, seed):
     copies = {i for i in range(len(records)) if rng.random() < 0.1}
     for chunk_rows in (1 << 17, 3):
         users, views = captures(spark, records, copies)
-        upd = history.fold_updates(join_timeline(users, views, chunk_rows=chunk_rows, max_hot_keys=5))
+        upd = history.fold_updates(join_timeline(users, views, chunk_rows=chunk_rows))
         got = {}
         for r in history.running_histories(upd).collect():
             got.setdefault(r.key, []).append((r.seq, r.userid, r.pageviews))
@@ -81,6 +81,6 @@ def test_out_of_order_times_chunked_equals_plain(spark, data_root):
 
     base = f"{data_root}/sf0.001"
     plain = out_of_order_times(spark, base)
-    chunked = out_of_order_times(spark, base, chunk_rows=7, max_hot_keys=20)
+    chunked = out_of_order_times(spark, base, chunk_rows=7)
     assert _rows(plain) == _rows(chunked)
     assert sum(r.late_records for r in plain.collect()) > 0
