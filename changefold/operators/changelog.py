@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_HOT_KEYS, hot_key_chunks
+from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, hot_key_chunks
 
 
 def key_to_bytes(key: Column) -> Column:
@@ -71,7 +71,6 @@ def ordered_reduce(
     value: Column,
     reducer: Callable[[Column, Column], Column],
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Per key, folds ``value`` in ``order``: the first value is kept as it is,
     each later one combined as ``reducer(accumulated, next)``.
@@ -81,7 +80,7 @@ def ordered_reduce(
     own and the range results are folded in order, so no task ever holds more
     than one range of a hot key.  Returns ``key, result``.
     """
-    chunked, split = hot_key_chunks(df.withColumn("_v", value), key, order, chunk_rows, max_hot_keys)
+    chunked, split = hot_key_chunks(df.withColumn("_v", value), key, order, chunk_rows)
     if not split:
         chunked = chunked.withColumn("chunk", F.lit(0).cast("long"))
     partial = chunked.groupBy(key, "chunk").agg(

@@ -7,9 +7,9 @@ so a key holding a third of the input would serialise a third of the job.
 
 ``keyed_scan`` splits such keys into consecutive order ranges (chunks):
 
-1. A key-count pass (partially aggregated) finds at most ``max_hot_keys`` keys
-   holding more than ``chunk_rows`` rows.  Only that bounded list is broadcast;
-   when it is empty, the scan is a single window and nothing else.
+1. A key-count pass (partially aggregated) finds the keys holding more than
+   ``chunk_rows`` rows, and stores that list.  When it is empty, the scan is a
+   single window and nothing else.
 2. Each hot key's order range is cut into chunks of about ``chunk_rows`` rows;
    every other key is a single chunk.
 3. For hot chunks a per-chunk summary (last / first non-null of each carried
@@ -30,9 +30,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changefold.config import new_work_dir
+
 # About 100 MB of scan rows per window task; hot keys are cut into ranges this size.
 DEFAULT_CHUNK_ROWS = 1 << 20
-DEFAULT_MAX_HOT_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -56,26 +57,19 @@ def hot_key_ranges(
     key: str,
     order: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame | None:
-    """The busiest keys above ``chunk_rows`` rows with their chunk geometry, or
+    """The keys above ``chunk_rows`` rows with their chunk geometry, or
     None when no key is that hot.
 
-    A distributed top-k keeps at most ``max_hot_keys`` keys, so the list (taken
-    to the driver once, then broadcast) has a fixed bound whatever the input
-    size.  A hot key's ``order`` range is cut into equal-width ranges expected
-    to hold ``chunk_rows`` rows each.  An input of at most ``chunk_rows`` rows
-    cannot hold a hot key; a bounded count settles that without the key pass.
+    The list is written to the shared work folder, so the planner knows its size
+    and broadcasts it only while it is small.  A hot key's ``order`` range is cut
+    into equal-width ranges expected to hold ``chunk_rows`` rows each.
     """
-    if df.limit(chunk_rows + 1).count() <= chunk_rows:
-        return None
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
     )
     top = (
         stats.where(F.col("_n") > F.lit(chunk_rows))
-        .orderBy(F.col("_n").desc())
-        .limit(max_hot_keys)
         .select(
             key,
             "_lo",
@@ -86,10 +80,10 @@ def hot_key_ranges(
             "_hi",
         )
     )
-    rows = top.collect()
-    if not rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, top.schema)
+    path = new_work_dir(df.sparkSession, "hot_keys")
+    top.write.parquet(path)
+    hot = df.sparkSession.read.schema(top.schema).parquet(path)
+    return None if hot.isEmpty() else hot
 
 
 def hot_key_chunks(
@@ -97,17 +91,16 @@ def hot_key_chunks(
     key: str,
     order: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> tuple[DataFrame, bool]:
     """``df`` with ``chunk`` (0 for ordinary keys) and ``last_chunk`` added, and
     whether any key was split.  Without hot keys ``df`` is returned unchanged."""
-    hot = hot_key_ranges(df, key, order, chunk_rows, max_hot_keys)
+    hot = hot_key_ranges(df, key, order, chunk_rows)
     if hot is None:
         return df, False
     chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long")
     last = F.floor((F.col("_hi") - F.col("_lo")) / F.col("_width")).cast("long")
     out = (
-        df.join(F.broadcast(hot), on=key, how="left")
+        df.join(hot, on=key, how="left")
         .withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("long")))
         .withColumn("last_chunk", F.coalesce(last, F.lit(0).cast("long")))
         .drop("_lo", "_width", "_hi")
@@ -138,7 +131,6 @@ def keyed_scan(
     *,
     drop_copies: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Adds one column per ``Carry`` holding the key's state at each row.
 
@@ -153,7 +145,7 @@ def keyed_scan(
     partitioned by ``key``, which later per-key and per-``(key, x)`` stages
     reuse without another exchange.
     """
-    chunked, split = hot_key_chunks(df, key, order[0], chunk_rows, max_hot_keys)
+    chunked, split = hot_key_chunks(df, key, order[0], chunk_rows)
     sources = sorted({(c.source, c.mode) for c in carries})
     ordering = F.struct(*order)
     body = chunked.withColumn("_pos", F.lit(1)).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.operators.changelog import rekey
-from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_HOT_KEYS, Carry, keyed_scan
+from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, Carry, keyed_scan
 from changefold.operators.validation import valid_users, valid_views
 
 USER_SIDE = 0
@@ -30,14 +30,17 @@ def rekey_views(views: DataFrame) -> DataFrame:
     return rekey(views.where(F.col("value").isNotNull()), F.col("value.userid"))
 
 
-def join_log(users: DataFrame, views: DataFrame) -> DataFrame:
-    """Valid user records and re-keyed valid views as one log.
+def join_log(users: DataFrame, views: DataFrame, whole_values: bool = True) -> DataFrame:
+    """User records and re-keyed views as one log.
+
+    With ``whole_values``, as the history fold needs them, records with a null
+    field are left out; without, only records without a key are.
 
     ``user_set`` is the user state a users record sets (``live`` false for a
     delete); ``view_set`` the view a page view sets; the other is null.
     """
     v = F.col("value")
-    u = valid_users(users).select(
+    u = (valid_users(users) if whole_values else users.where(F.col("key").isNotNull())).select(
         "key",
         "seq",
         F.lit(USER_SIDE).alias("side"),
@@ -54,7 +57,7 @@ def join_log(users: DataFrame, views: DataFrame) -> DataFrame:
         F.lit(None).cast(_VIEW_STATE).alias("view_set"),
         F.when(v.isNotNull(), F.struct(F.col("seq"), v["userid"].alias("userid"))).alias("upsert"),
     )
-    pv = rekey_views(valid_views(views)).select(
+    pv = rekey_views(valid_views(views) if whole_values else views).select(
         "key",
         "seq",
         F.lit(VIEW_SIDE).alias("side"),
@@ -72,10 +75,10 @@ def join_timeline(
     users: DataFrame,
     views: DataFrame,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     initial: DataFrame | None = None,
+    whole_values: bool = True,
 ) -> DataFrame:
-    """Every valid record (redelivered copies once) with the key's state.
+    """Every record of :func:`join_log` (redelivered copies once) with the key's state.
 
     Columns added: ``user`` (current user after the record, ``live`` false or
     null when none), ``user_before`` (the same before it), ``view`` (latest
@@ -90,7 +93,7 @@ def join_timeline(
         Carry("view", "view_set"),
         Carry("first_upsert", "upsert", mode="first"),
     ]
-    log = join_log(users, views)
+    log = join_log(users, views, whole_values)
     if initial is not None:
         log = log.unionByName(initial, allowMissingColumns=True)
     return keyed_scan(
@@ -100,7 +103,6 @@ def join_timeline(
         carries,
         drop_copies=True,
         chunk_rows=chunk_rows,
-        max_hot_keys=max_hot_keys,
     )
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.operators import tables
-from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_HOT_KEYS
+from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS
 from changefold.operators.timeline import join_timeline, join_updates, rekey_views as _rekey
 from changefold.plans.common import output_dir, topics
-from changefold.plans.histories import HISTORY_STATE_SQL
+from changefold.plans.histories import state_sql
 from changefold.sources.captures import distinct_records, read_table
 
 DEFAULT_BUCKETS = 12
@@ -38,11 +38,11 @@ def table_left_join(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def table_left_join_updates(
-    spark: SparkSession, input_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
+    spark: SparkSession, input_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> DataFrame:
     """Every change of the users-with-latest-view join, tombstones included."""
     users, views = topics(spark, input_dir)
-    return join_updates(join_timeline(users, views, chunk_rows, max_hot_keys))
+    return join_updates(join_timeline(users, views, chunk_rows, whole_values=False))
 
 
 def _write_buckets(df: DataFrame, n: int, path: str) -> None:
@@ -122,7 +122,7 @@ SELECT lu.key, lu.userid, lu.regionid, lu.gender, lu.registertime, lv.viewtime,
 FROM lu LEFT JOIN lv ON lu.key = lv.key
 """
 
-TABLE_LEFT_JOIN_UPDATES_SQL = HISTORY_STATE_SQL + """
+TABLE_LEFT_JOIN_UPDATES_SQL = state_sql("TRUE", "value.userid IS NOT NULL") + """
 SELECT key, seq, false AS deleted, usr.uid AS userid, vw.vt AS viewtime, vw.page AS pageid FROM st WHERE live
 UNION ALL
 SELECT key, seq, true, NULL, NULL, NULL FROM st WHERE side = 0 AND NOT set_live AND live_before

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.operators import offsets
-from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_HOT_KEYS, Carry, keyed_scan
+from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, Carry, keyed_scan
 from changefold.operators.validation import quarantine, required_field_violations, user_reason, view_reason
 from changefold.plans.common import output_dir, topics, write_table
 from changefold.sources import captures
@@ -77,8 +77,7 @@ def quarantine_invalid_records(spark: SparkSession, input_dir: str, output: str
     return spark.read.parquet(f"{out}/quarantine")
 
 
-def out_of_order_times(spark: SparkSession, input_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                       max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+def out_of_order_times(spark: SparkSession, input_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per topic partition, records whose record time is earlier than that of
     a record captured before them (lower offset), and by how much.
 
@@ -91,7 +90,7 @@ def out_of_order_times(spark: SparkSession, input_dir: str, chunk_rows: int = DE
     for name in CAPTURES:
         rows = read_table(spark, input_dir, name).select("partition", "offset", F.unix_micros("timestamp").alias("t"))
         scanned = keyed_scan(rows, "partition", ["offset"], [Carry("seen", "t", mode="max", before=True)],
-                             drop_copies=True, chunk_rows=chunk_rows, max_hot_keys=max_hot_keys)
+                             drop_copies=True, chunk_rows=chunk_rows)
         late = F.col("t") < F.col("seen")
         report = scanned.groupBy("partition").agg(
             F.count(F.lit(1)).alias("records"),
