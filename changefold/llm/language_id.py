@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefold.llm.common import stored
+
 PLACES = 1 << 13
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 400
@@ -127,7 +129,7 @@ def train(
     seen[totals["place"].to_numpy() + 1] = totals["n"]
     idf = np.log((1 + seen[0]) / (1 + seen[1:])) + 1
 
-    sizes = rows.groupBy("lang").count()
+    sizes = stored(rows.groupBy("lang").count(), "language_id")
     share = F.least(F.lit(1.0), F.lit(float(sample_per_language)) / F.col("count"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     sample = rows.join(sizes.select("lang", share.alias("share")), "lang").filter(drawn < F.col("share")).select("lang", "text")
