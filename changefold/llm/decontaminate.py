@@ -64,12 +64,14 @@ def contained_items(
 
     text = whole_text(docs, text_column)
     rows = docs.select(docs[id_column].alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    hashed = rows.select("id", "text_hash", word_hashes(F.col("text")).alias("words")).select(
-        "id", "text_hash", shingle_hashes("words", shingle_words).alias("found")
-    )
+
+    def shingled(rows: DataFrame) -> DataFrame:
+        words = rows.select("id", "text_hash", word_hashes(F.col("text")).alias("words"))
+        return words.select("id", "text_hash", shingle_hashes("words", shingle_words).alias("found"))
+
     # explode_outer: for explode, the optimizer would first compute every array's size in a filter
     touched = (
-        hashed.select("id", "text_hash", F.explode_outer("found").alias("shingle"))
+        shingled(rows).select("id", "text_hash", F.explode_outer("found").alias("shingle"))
         .join(sketches, "shingle")
         .select("id", "text_hash", "item")
         .distinct()
@@ -77,7 +79,7 @@ def contained_items(
     touched = stored(touched, "decontaminate")
 
     marks = bit_filter(touched, F.col("text_hash"))
-    likely = with_test(hashed, marks, F.col("text_hash"), "likely").filter("likely").drop("likely")
+    likely = shingled(with_test(rows, marks, F.col("text_hash"), "likely").filter("likely"))
     share = F.size(F.array_intersect("shingles", "found")) / F.size("shingles")
     return (
         likely.join(
