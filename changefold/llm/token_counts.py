@@ -22,6 +22,14 @@ SAMPLE_DOCUMENTS = 4000
 REMEMBERED = 1 << 20
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: printable
+    bytes stand for themselves, the others for the letters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
 class PieceCounter:
     """Counts tokens of texts; ``known`` has the counts of frequent pieces."""
 
@@ -35,37 +43,35 @@ class PieceCounter:
         plain = not spec["normalizer"] and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
         if not plain or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
             raise ValueError("only byte-level BPE tokenizers without normalizer are supported")
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.model = Tokenizer.from_file(tokenizer_path).model
+        self.letters = byte_letters()
         self.pieces = regex.compile(PIECES).findall
         # Strings of added tokens count as one token each, wherever they stand.
-        names = sorted((t["content"] for t in added), key=len, reverse=True)
-        self.added = regex.compile("|".join(map(regex.escape, names))) if names else None
+        self.added = sorted((t["content"] for t in added), key=len, reverse=True)
+        self.split_added = regex.compile("|".join(map(regex.escape, self.added))).split
         self.known = known or {}
-        self.seen: dict[str, int] = {}
+        self.seen = dict(self.known)
 
     def encode(self, pieces: Iterable[str]) -> dict[str, int]:
-        pieces = list(pieces)
-        return dict(zip(pieces, map(len, self.tokenizer.encode_batch(pieces, add_special_tokens=False))))
+        tokens = self.model.tokenize
+        return {p: len(tokens(p.encode().decode("latin-1").translate(self.letters))) for p in pieces}
 
     def cut(self, text: str) -> tuple[list[str], int]:
         """The pieces of a text and the number of added tokens in it."""
-        if self.added is None or not self.added.search(text):
+        if not any(name in text for name in self.added):
             return self.pieces(text), 0
-        parts = self.added.split(text)
+        parts = self.split_added(text)
         return [piece for part in parts for piece in self.pieces(part)], len(parts) - 1
 
     def count(self, text: str) -> int:
         pieces, total = self.cut(text)
-        known, seen = self.known, self.seen
-        missing = {p for p in pieces if p not in known and p not in seen}
+        missing = set(pieces).difference(self.seen)
         if missing:
-            if len(seen) + len(missing) > REMEMBERED:
-                seen.clear()
-                missing = {p for p in pieces if p not in known}
-            seen.update(self.encode(missing))
-        return total + sum([known[p] if p in known else seen[p] for p in pieces])
+            if len(self.seen) + len(missing) > REMEMBERED:
+                self.seen = dict(self.known)
+                missing = set(pieces).difference(self.seen)
+            self.seen.update(self.encode(missing))
+        return total + sum(map(self.seen.__getitem__, pieces))
 
 
 def frequent_pieces(docs: DataFrame, text_column: str, tokenizer_path: str, table_size: int, sample_documents: int) -> dict[str, int]:
