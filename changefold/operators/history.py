@@ -168,11 +168,19 @@ def history_volume(updates: DataFrame) -> DataFrame:
     n - j + 1 updates from there on, so the sum needs only a rank per update and
     the first update of each view time; no map is built.
     """
-    by_key = Window.partitionBy("key").orderBy("seq")
     first_of_entry = F.col("seq") == F.min("seq").over(Window.partitionBy("key", "k"))
+    if "chunk" in updates.columns:
+        # Ranks within a range of a hot key go on from the ranges before it.
+        sizes = updates.groupBy("key", "chunk").agg(F.count(F.lit(1)).alias("_n"))
+        prior = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = sizes.select("key", "chunk", F.sum("_n").over(prior).alias("_earlier")).where("_earlier > 0")
+        updates = updates.join(sizes, ["key", "chunk"], "left")
+        rank = F.row_number().over(Window.partitionBy("key", "chunk").orderBy("seq")) + F.coalesce("_earlier", F.lit(0))
+    else:
+        rank = F.row_number().over(Window.partitionBy("key").orderBy("seq"))
     ranked = updates.select(
         "key",
-        F.row_number().over(by_key).alias("rank"),
+        rank.alias("rank"),
         (F.col("k").isNotNull() & first_of_entry).alias("new_entry"),
     )
     per_key = ranked.groupBy("key").agg(

@@ -10,8 +10,8 @@ so a key holding a third of the input would serialise a third of the job.
 1. A key-count pass (partially aggregated) finds the keys holding more than
    ``chunk_rows`` rows, and stores that list.  When it is empty, the scan is a
    single window and nothing else.
-2. Each hot key's order range is cut into chunks of about ``chunk_rows`` rows;
-   every other key is a single chunk.
+2. Each hot key's rows are cut, by their counts along the order, into chunks of
+   about ``chunk_rows`` rows; every other key is a single chunk.
 3. For hot chunks a per-chunk summary (last / first non-null of each carried
    column) is folded over the preceding chunks of the key, giving the state
    carried into each chunk.
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.config import new_work_dir
@@ -52,38 +52,47 @@ class Carry:
     before: bool = False
 
 
+def _order_block(order: str, chunk_rows: int) -> Column:
+    return F.expr(f"`{order}` div {chunk_rows}")
+
+
 def hot_key_ranges(
     df: DataFrame,
     key: str,
     order: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame | None:
-    """The keys above ``chunk_rows`` rows with their chunk geometry, or
+    """``(key, block, chunk, last_chunk)`` of the keys above ``chunk_rows`` rows, or
     None when no key is that hot.
 
-    The list is written to the shared work folder, so the planner knows its size
-    and broadcasts it only while it is small.  A hot key's ``order`` range is cut
-    into equal-width ranges expected to hold ``chunk_rows`` rows each.
+    A block is ``chunk_rows`` consecutive values of ``order``, so it cannot hold
+    more records than that, however they bunch.  Neighbouring blocks are put
+    together by their row counts, so no chunk has over twice ``chunk_rows``
+    records.  Both lists are written to the shared work folder: the planner knows
+    their sizes and broadcasts them only while they are small.
     """
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
+    spark = df.sparkSession
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        path = new_work_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    hot = kept(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows).select(key), "hot_keys")
+    if hot.isEmpty():
+        return None
+    blocks = (
+        df.select(key, _order_block(order, chunk_rows).alias("_block"))
+        .join(hot, key, "left_semi")
+        .groupBy(key, "_block")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    top = (
-        stats.where(F.col("_n") > F.lit(chunk_rows))
-        .select(
-            key,
-            "_lo",
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(chunk_rows) / F.col("_n")).cast("long"),
-            ).alias("_width"),
-            "_hi",
-        )
+    by_key = Window.partitionBy(key)
+    before = F.sum("_n").over(by_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    chunks = blocks.select(key, "_block", before.alias("_before")).select(
+        key, "_block", F.floor(F.coalesce("_before", F.lit(0)) / chunk_rows).cast("long").alias("chunk")
     )
-    path = new_work_dir(df.sparkSession, "hot_keys")
-    top.write.parquet(path)
-    hot = df.sparkSession.read.schema(top.schema).parquet(path)
-    return None if hot.isEmpty() else hot
+    return kept(chunks.withColumn("last_chunk", F.max("chunk").over(by_key)), "hot_key_ranges")
 
 
 def hot_key_chunks(
@@ -94,18 +103,11 @@ def hot_key_chunks(
 ) -> tuple[DataFrame, bool]:
     """``df`` with ``chunk`` (0 for ordinary keys) and ``last_chunk`` added, and
     whether any key was split.  Without hot keys ``df`` is returned unchanged."""
-    hot = hot_key_ranges(df, key, order, chunk_rows)
-    if hot is None:
+    ranges = hot_key_ranges(df, key, order, chunk_rows)
+    if ranges is None:
         return df, False
-    chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long")
-    last = F.floor((F.col("_hi") - F.col("_lo")) / F.col("_width")).cast("long")
-    out = (
-        df.join(hot, on=key, how="left")
-        .withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("long")))
-        .withColumn("last_chunk", F.coalesce(last, F.lit(0).cast("long")))
-        .drop("_lo", "_width", "_hi")
-    )
-    return out, True
+    out = df.withColumn("_block", _order_block(order, chunk_rows)).join(ranges, [key, "_block"], "left")
+    return out.drop("_block").fillna(0, ["chunk", "last_chunk"]), True
 
 
 def _chunk_summary(src: str, mode: str, ordering):
@@ -134,8 +136,8 @@ def keyed_scan(
 ) -> DataFrame:
     """Adds one column per ``Carry`` holding the key's state at each row.
 
-    ``order`` must be a total order within a key; its first column drives the
-    chunking.  With ``drop_copies``, rows equal on every ``order`` column are
+    ``order`` must be a total order within a key; its first column, a whole
+    number that few records of a key share, drives the chunking.  With ``drop_copies``, rows equal on every ``order`` column are
     redelivered copies of one record (``order`` must then include the record
     id): they sit next to each other, change no state, and all but one are
     dropped from the result.

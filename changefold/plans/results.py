@@ -13,7 +13,7 @@ from changefold import schemas
 from changefold.functions.text import DEFAULT_APPLICATION, log_json_line, log_text_line, report_message
 from changefold.operators import avro, history
 from changefold.plans.common import output_dir, write_table
-from changefold.plans.histories import updates
+from changefold.plans.histories import running_updates
 from changefold.sources.captures import distinct_records, read_table
 
 # Fields of any user_pageviews schema version, read by name from the writer.
@@ -183,7 +183,7 @@ def publish_user_pageviews(spark: SparkSession, input_dir: str, output: str | No
     out = output_dir(spark, output, "publish_user_pageviews")
     sid = schemas.USER_PAGEVIEWS_SCHEMA_ID
     registry = _registry(spark, input_dir)
-    rows = history.running_histories(updates(spark, input_dir, **opts))
+    rows = history.running_histories(running_updates(spark, input_dir, **opts))
     topic = rows.select(
         "key", "seq", avro.encode_framed(F.struct("userid", "pageviews"), sid, registry[sid]).alias("value")
     )

@@ -21,14 +21,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams the parquet files of table ``name`` under ``path`` with its declared schema."""
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def distinct_records(capture: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: drops redelivered copies by ``(partition, offset)``
     (inside each value of the ``within`` columns, e.g. a topic name).

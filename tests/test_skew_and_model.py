@@ -6,7 +6,10 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from changefold.operators import history
+from changefold.operators.keyed_scan import hot_key_chunks
 from changefold.operators.timeline import join_timeline, join_updates
 from changefold.plans import histories
 from changefold.sources.captures import read_table
@@ -84,3 +87,20 @@ def test_out_of_order_times_chunked_equals_plain(spark, data_root):
     chunked = out_of_order_times(spark, base, chunk_rows=7)
     assert _rows(plain) == _rows(chunked)
     assert sum(r.late_records for r in plain.collect()) > 0
+
+
+def test_bursts_are_split_by_row_count(spark):
+    # 2,000 records in a row, then single ones far apart, as from a user who is active in bursts.
+    orders = list(range(2_000)) + [10**9 + i * 10**6 for i in range(100)]
+    rows = spark.createDataFrame([("hot", o) for o in orders] + [("calm", o) for o in orders[:20]], "key string, seq long")
+    chunked, split = hot_key_chunks(rows, "key", "seq", chunk_rows=100)
+    sizes = {(r.key, r.chunk): r["count"] for r in chunked.groupBy("key", "chunk").count().collect()}
+    assert split and sum(sizes.values()) == 2_120 and sizes["calm", 0] == 20
+    assert max(sizes.values()) <= 200 and len(sizes) > 10
+    spans = chunked.where("key = 'hot'").groupBy("chunk").agg(F.min("seq"), F.max("seq")).orderBy("chunk").collect()
+    assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_history_volume_of_split_keys(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    assert _rows(histories.history_volume(spark, base)) == _rows(histories.history_volume(spark, base, chunk_rows=16))
