@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold import schemas
-from changefold.functions.text import prefixed_key, report_message
+from changefold.config import new_work_dir
+from changefold.functions.text import prefixed_key
 from changefold.operators import avro
-from changefold.plans.results import HISTORY_FIELDS, READER_FIELDS
+from changefold.plans.results import HISTORY_FIELDS, READER_FIELDS, report_rows
 from changefold.sources.captures import read_table
 from changefold.streaming.history import _dirs, _run
-from changefold.streaming.sinks import DEFAULT_RETRY_DELAY_SECONDS, RetryingBatchWriter, read_committed
+from changefold.streaming.sinks import DEFAULT_RETRY_DELAY_SECONDS, RetryingBatchWriter, TopicReader, read_committed
 from changefold.streaming.sources import StreamInput, capture_input, read_capture_stream
 
 DECODED_SCHEMA = (
@@ -21,88 +22,78 @@ DECODED_SCHEMA = (
 REPORT_SCHEMA = "partition int, offset long, key string, message string"
 
 
-def _records_once(stream: DataFrame) -> DataFrame:
-    # Copies share (partition, offset); the state keeps every record id seen,
-    # so a copy arriving in a later micro-batch is dropped too.
-    return stream.dropDuplicates(["partition", "offset"])
+def _read_topic(spark: SparkSession, records: StreamInput, reader: TopicReader, checkpoint: str,
+                max_files_per_trigger: int | None, timeout: float | None) -> None:
+    """Streams result records through ``reader`` until all that is there has been read."""
+    reader.begin(spark)
+    stream = read_capture_stream(spark, records, "history_records", max_files_per_trigger)
+    q = stream.writeStream.foreachBatch(reader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _run(q, timeout)
 
 
 def stream_decode_topic(spark: SparkSession, input_dir: str, output: str | None = None,
-                        max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, timeout: float | None = None,
+                        records: StreamInput | None = None) -> DataFrame:
     """Decodes the result topic as it arrives: writes every record's typed row
     to ``decoded`` and the undecodable ones also to ``quarantine``, once per
     micro-batch id.  Returns the decoded rows."""
     out, cp = _dirs(spark, output, "stream_decode_topic")
     registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas"))
-    stream = _records_once(read_capture_stream(spark, capture_input(input_dir, "history_records"),
-                                               "history_records", max_files_per_trigger))
-    decoded = avro.decode_framed(stream, registry, HISTORY_FIELDS).select(
-        *[c.split(" ")[0] for c in DECODED_SCHEMA.split(", ")]
-    )
+    columns = [c.split(" ")[0] for c in DECODED_SCHEMA.split(", ")]
     writer = RetryingBatchWriter(
         f"{out}/sink",
         {"decoded": lambda b: b, "quarantine": lambda b: b.where(F.col("error").isNotNull())},
     )
-    q = decoded.writeStream.foreachBatch(writer).option("checkpointLocation", f"{cp}/decode").trigger(
-        availableNow=True
-    ).start()
-    _run(q, timeout)
+    reader = TopicReader(writer, lambda b: avro.decode_framed(b, registry, HISTORY_FIELDS).select(*columns))
+    _read_topic(spark, records or capture_input(input_dir, "history_records"), reader, f"{cp}/decode",
+                max_files_per_trigger, timeout)
     return read_committed(spark, f"{out}/sink", "decoded", DECODED_SCHEMA)
 
 
-def report_stream(spark: SparkSession, input_dir: str, group_id: str, max_files_per_trigger: int | None = None,
-                  permissive: bool = True, records: StreamInput | None = None) -> DataFrame:
-    """Streaming report rows for ``group_id``: per partition, records from the
-    group's committed offset on (or all records without a commit).  Records
-    stream from ``records`` (default: the capture in ``input_dir``); registry
-    and commits are read from ``input_dir``."""
-    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas"))
-    commits = (
-        read_table(spark, input_dir, "committed_offsets")
-        .where((F.col("group_id") == group_id) & (F.col("topic") == "history_records"))
-        .dropDuplicates(["partition"])
-        .select("partition", "committed")
-    )
-    src = records or capture_input(input_dir, "history_records")
-    stream = _records_once(read_capture_stream(spark, src, "history_records", max_files_per_trigger))
-    # The commits table is one row per partition of the topic.
-    started = stream.join(F.broadcast(commits), on="partition", how="left").where(
-        F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
-    ).drop("committed")
-    dec = avro.decode_framed(started, registry, READER_FIELDS, reader=registry[schemas.USER_PAGEVIEWS_SCHEMA_ID])
-    if permissive:
-        dec = dec.where(F.col("error").isNull())
-    else:
-        dec = dec.where(F.when(F.col("error").isNotNull(), F.raise_error(F.col("error"))).otherwise(F.lit(True)))
-    return dec.where(~F.col("deleted")).select(
-        "partition", "offset", "key", "timestamp", report_message(F.col("userid"), F.col("pageviews")).alias("message")
+def committed_start(spark: SparkSession, input_dir: str, group_id: str) -> dict[str, int]:
+    """The offset ``group_id`` reads next in each partition of the result topic, where it has a commit."""
+    commits = read_table(spark, input_dir, "committed_offsets").where(
+        (F.col("group_id") == group_id) & (F.col("topic") == "history_records") & F.col("committed").isNotNull()
     )
+    # One row per partition of the topic.
+    return {str(r.partition): r.committed for r in commits.dropDuplicates(["partition"]).collect()}
 
 
 def stream_user_pageviews_report(
-    spark: SparkSession, input_dir: str, output: str | None = None, group_id: str = "pageviews-report-1",
+    spark: SparkSession, input_dir: str, output: str | None = None, group_id: str | None = "pageviews-report-1",
     delay: float = DEFAULT_RETRY_DELAY_SECONDS, attempts: int | None = None,
     max_files_per_trigger: int | None = None, timeout: float | None = None, write=None,
-    records: StreamInput | None = None,
+    records: StreamInput | None = None, permissive: bool = True,
 ) -> DataFrame:
-    """The report consumer as a stream starting where ``group_id`` stopped.
-
-    Each micro-batch's lines go to ``lines`` (text) and ``rows`` (parquet); a
-    failed write is retried every ``delay`` seconds (``attempts`` None: without
-    limit).  Batches are written once per id, so restarts and retries neither
-    lose nor repeat a line.  Returns ``partition, offset, key, message``.
+    """The report consumer as a stream starting where ``group_id`` stopped
+    (None: at the earliest record).
+
+    Under ``<output>/sink``, each micro-batch's sentences go to ``lines`` (text)
+    and ``rows`` (with their record ids), and undecodable records to
+    ``quarantine``; without ``permissive`` they fail the job.  A failed write is
+    retried every ``delay`` seconds (``attempts`` None: without limit).  Batches
+    are written once per id, so restarts and retries neither lose nor repeat a
+    line.  Result records stream from ``records`` (default: the capture in
+    ``input_dir``).  Returns ``partition, offset, key, message``.
     """
     out, cp = _dirs(spark, output, "stream_user_pageviews_report")
-    rows = report_stream(spark, input_dir, group_id, max_files_per_trigger, records=records)
-    writer = RetryingBatchWriter(
-        f"{out}/sink",
-        {"rows": lambda b: b.select("partition", "offset", "key", "message")},
-        delay=delay, attempts=attempts, write=write,
+    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas"))
+    reader_schema = registry[schemas.USER_PAGEVIEWS_SCHEMA_ID]
+
+    def report(decoded: DataFrame) -> DataFrame:
+        return report_rows(spark, input_dir, permissive, decoded).drop("timestamp")
+
+    outputs = {"rows": report, "lines": lambda b: report(b).select("message")}
+    if permissive:
+        outputs["quarantine"] = lambda b: b.where(F.col("error").isNotNull()).drop("userid", "pageviews")
+    writer = RetryingBatchWriter(f"{out}/sink", outputs, delay=delay, attempts=attempts, write=write, formats={"lines": "text"})
+    reader = TopicReader(
+        writer,
+        lambda b: avro.decode_framed(b, registry, READER_FIELDS, reader=reader_schema),
+        (lambda s: committed_start(s, input_dir, group_id)) if group_id else None,
     )
-    q = rows.writeStream.foreachBatch(writer).option("checkpointLocation", f"{cp}/report").trigger(
-        availableNow=True
-    ).start()
-    _run(q, timeout)
+    _read_topic(spark, records or capture_input(input_dir, "history_records"), reader, f"{cp}/report",
+                max_files_per_trigger, timeout)
     return read_committed(spark, f"{out}/sink", "rows", REPORT_SCHEMA)
 
 
@@ -110,21 +101,11 @@ def sink_with_retry(
     spark: SparkSession, input_dir: str, output: str | None = None, delay: float = DEFAULT_RETRY_DELAY_SECONDS,
     attempts: int | None = None, write=None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Delivers every report line (from the earliest record) through a sink
-    whose writes may fail: each batch is retried every ``delay`` seconds and
-    written once per batch id.  ``write(df, path)`` replaces the parquet write,
-    e.g. to reach another store."""
-    out, cp = _dirs(spark, output, "sink_with_retry")
-    rows = report_stream(spark, input_dir, group_id="", max_files_per_trigger=max_files_per_trigger)
-    writer = RetryingBatchWriter(
-        f"{out}/sink", {"rows": lambda b: b.select("partition", "offset", "key", "message")},
-        delay=delay, attempts=attempts, write=write,
-    )
-    q = rows.writeStream.foreachBatch(writer).option("checkpointLocation", f"{cp}/sink").trigger(
-        availableNow=True
-    ).start()
-    _run(q, None)
-    return read_committed(spark, f"{out}/sink", "rows", REPORT_SCHEMA)
+    """Delivers every report line, from the earliest record, through a sink whose
+    writes may fail: each batch is retried every ``delay`` seconds and written
+    once per batch id."""
+    out = output or new_work_dir(spark, "sink_with_retry")
+    return stream_user_pageviews_report(spark, input_dir, out, None, delay, attempts, max_files_per_trigger, write=write)
 
 
 def stream_user_names(spark: SparkSession, input_dir: str, output: str | None = None,

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_RETRY_DELAY_SECONDS = 5.0
+COMMITS = "batch_id long, attempt string, next_offsets map<string,long>"
+BEFORE_FIRST_BATCH = -1  # the commit that holds the offsets a topic is read from
 
 
 def _commit_log(root: str) -> str:
@@ -26,9 +28,10 @@ def _commit_log(root: str) -> str:
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """The commit log under ``root``: one row per committed batch (``batch_id``,
-    ``attempt``), or None when nothing is committed yet."""
+    ``attempt``, and ``next_offsets`` by topic partition if the batch was read
+    from a topic), or None when nothing is committed yet."""
     try:
-        return spark.read.schema("batch_id long, attempt string").json(_commit_log(root))
+        return spark.read.schema(COMMITS).json(_commit_log(root))
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":  # nothing is committed yet
             return None
@@ -40,11 +43,11 @@ def _committed(spark: SparkSession, root: str) -> dict[int, str]:
     if log is None:
         return {}
     # The commit log holds one small row per batch.
-    return {r.batch_id: r.attempt for r in log.collect()}
+    return {r.batch_id: r.attempt for r in log.where(F.col("batch_id") > BEFORE_FIRST_BATCH).select("batch_id", "attempt").collect()}
 
 
-def _commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
-    spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").coalesce(1).write.mode(
+def _commit(spark: SparkSession, root: str, batch_id: int, attempt: str, next_offsets: dict[str, int] | None = None) -> None:
+    spark.createDataFrame([(batch_id, attempt, next_offsets)], COMMITS).coalesce(1).write.mode(
         "errorifexists"
     ).json(f"{_commit_log(root)}/batch={batch_id}-{attempt}")
 
@@ -67,6 +70,8 @@ class RetryingBatchWriter:
     the rows to write.  A failed write is retried after ``delay`` seconds, up to
     ``attempts`` times in all (None: without limit); once spent, the error ends
     the query.  A batch already committed (replayed after a restart) is skipped.
+    ``formats`` names the file format of outputs that are not Parquet;
+    ``write(df, path, file_format)`` replaces the write, e.g. to reach another store.
     """
 
     def __init__(
@@ -75,12 +80,14 @@ class RetryingBatchWriter:
         outputs: dict[str, Callable[[DataFrame], DataFrame]],
         delay: float = DEFAULT_RETRY_DELAY_SECONDS,
         attempts: int | None = None,
-        write: Callable[[DataFrame, str], None] | None = None,
+        write: Callable[[DataFrame, str, str], None] | None = None,
+        formats: dict[str, str] | None = None,
     ):
         self.root, self.outputs, self.delay, self.attempts = root.rstrip("/"), outputs, delay, attempts
-        self.write = write or (lambda df, path: df.write.mode("errorifexists").parquet(path))
+        self.write = write or (lambda df, path, file_format: df.write.format(file_format).mode("errorifexists").save(path))
+        self.formats = formats or {}
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int, next_offsets: dict[str, int] | None = None) -> None:
         spark = batch.sparkSession
         if batch_id in _committed(spark, self.root):
             return
@@ -91,8 +98,9 @@ class RetryingBatchWriter:
             try:
                 batch.persist()
                 for name, rows in self.outputs.items():
-                    self.write(rows(batch), f"{self.root}/{name}/batch={batch_id}/attempt={attempt}")
-                _commit(spark, self.root, batch_id, attempt)
+                    path = f"{self.root}/{name}/batch={batch_id}/attempt={attempt}"
+                    self.write(rows(batch), path, self.formats.get(name, "parquet"))
+                _commit(spark, self.root, batch_id, attempt, next_offsets)
                 batch.unpersist()
                 return
             except Exception:
@@ -102,6 +110,46 @@ class RetryingBatchWriter:
                 time.sleep(self.delay)
 
 
+class TopicReader:
+    """``foreachBatch`` function that passes each record of a topic on to ``writer`` once.
+
+    Every commit holds the next offset of each topic partition, and records below
+    it are redelivered copies, so what is remembered does not grow with the topic.
+    A partition's records must come in offset order across micro-batches; within
+    one their order is free.  ``start(spark)`` gives the first offset by partition
+    (others are read from the earliest record).  It is asked once, before the
+    first batch: what a consumer group commits later skips no record here.
+    ``prepare`` turns the records into the rows that ``writer`` gets.
+    """
+
+    def __init__(
+        self,
+        writer: RetryingBatchWriter,
+        prepare: Callable[[DataFrame], DataFrame],
+        start: Callable[[SparkSession], dict[str, int]] | None = None,
+    ):
+        self.writer, self.prepare, self.start = writer, prepare, start
+
+    def begin(self, spark: SparkSession) -> None:
+        """Fixes the start offsets, unless an earlier run has."""
+        if committed_batches(spark, self.writer.root) is None:
+            _commit(spark, self.writer.root, BEFORE_FIRST_BATCH, "start", self.start(spark) if self.start else {})
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        log = committed_batches(batch.sparkSession, self.writer.root)
+        last = log.where(F.col("batch_id") < batch_id).agg(F.max_by("next_offsets", "batch_id")).first()[0] or {}
+        partition = F.col("partition").cast("string")
+        due = F.lit(True)
+        if last:
+            known = F.create_map(*[F.lit(x) for item in last.items() for x in item])
+            due = F.col("offset") >= F.coalesce(F.try_element_at(known, partition), F.col("offset"))
+        records = batch.where(due).dropDuplicates(["partition", "offset"])
+        # One row per topic partition.
+        ends = batch.groupBy(partition.alias("p")).agg((F.max("offset") + 1).alias("next")).collect()
+        following = last | {r.p: max(r.next, last.get(r.p, 0)) for r in ends}
+        self.writer(self.prepare(records), batch_id, following)
+
+
 class VersionedTable:
     """A keyed table kept current by upserting micro-batches.
 

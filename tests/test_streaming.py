@@ -80,11 +80,11 @@ def test_coalesced_stream_laws(spark, data_root):
 def test_retrying_writer_writes_each_batch_once(spark, scratch):
     calls = {"n": 0}
 
-    def flaky(df, path):
+    def flaky(df, path, file_format):
         calls["n"] += 1
         if calls["n"] <= 2:
             raise IOError("sink unavailable")  # made-up failure for the test
-        df.write.parquet(path)
+        df.write.format(file_format).save(path)
 
     writer = RetryingBatchWriter(f"{scratch}/sink", {"rows": lambda b: b}, delay=0.01, write=flaky)
     batch = spark.range(5)
@@ -94,7 +94,7 @@ def test_retrying_writer_writes_each_batch_once(spark, scratch):
     assert sorted(r.id for r in read_committed(spark, f"{scratch}/sink", "rows").collect()) == list(range(7))
 
     always = RetryingBatchWriter(f"{scratch}/sink2", {"rows": lambda b: b}, delay=0.01, attempts=3,
-                                 write=lambda df, path: (_ for _ in ()).throw(IOError("down")))
+                                 write=lambda df, path, file_format: (_ for _ in ()).throw(IOError("down")))
     with pytest.raises(IOError):
         always(batch, 0)
 
@@ -110,11 +110,11 @@ def test_report_stream_restart_with_late_copies(spark, data_root, scratch):
     second = records.where(F.col("offset") >= 4)  # offsets 4 and 5 arrive again
     calls = {"n": 0}
 
-    def flaky(df, path):
+    def flaky(df, path, file_format):
         calls["n"] += 1
         if calls["n"] == 1:
             raise IOError("sink unavailable")  # made-up failure for the test
-        df.write.parquet(path)
+        df.write.format(file_format).save(path)
 
     for i, part in enumerate((first, second)):
         part.coalesce(1).write.parquet(f"{land}/part={i}")
@@ -124,3 +124,43 @@ def test_report_stream_restart_with_late_copies(spark, data_root, scratch):
     expected = results.report_rows(spark, base, permissive=True).join(started, ["partition", "offset"]).drop("timestamp")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
     assert calls["n"] >= 3
+    # One text line per record, and the undecodable records apart.
+    lines = spark.read.text(f"{scratch}/out/sink/lines/*/*")
+    committed = read_committed(spark, f"{scratch}/out/sink", "rows")
+    assert sorted(r[0] for r in lines.collect()) == sorted(r.message for r in committed.collect())
+    bad = results.decode_topic(spark, base).where("error is not null").join(started, ["partition", "offset"])
+    quarantined = read_committed(spark, f"{scratch}/out/sink", "quarantine")
+    assert sorted(r[:2] for r in quarantined.select("partition", "offset").collect()) == sorted(
+        r[:2] for r in bad.select("partition", "offset").collect()
+    )
+
+
+def test_later_commits_of_the_group_skip_no_record(spark, data_root, scratch):
+    from changefold.streaming import results as SR
+
+    source, base = f"{data_root}/sf0.001", f"{scratch}/in"
+    read_table(spark, source, "registry_schemas").write.parquet(f"{base}/registry_schemas.parquet")
+    records = read_table(spark, source, "history_records")
+    commits = read_table(spark, source, "committed_offsets").where("false")
+    commits.write.parquet(f"{base}/committed_offsets.parquet")
+    records.where("offset < 5").write.parquet(f"{base}/history_records.parquet")
+    SR.stream_user_pageviews_report(spark, base, f"{scratch}/out")
+    moved = spark.sql("SELECT 'pageviews-report-1', 'history_records', explode(sequence(0, 11)), 1000000L, current_timestamp()")
+    moved.toDF(*commits.columns).write.mode("append").parquet(f"{base}/committed_offsets.parquet")
+    records.where("offset >= 5").write.mode("append").parquet(f"{base}/history_records.parquet")
+    got = SR.stream_user_pageviews_report(spark, base, f"{scratch}/out")
+    everything = SR.sink_with_retry(spark, source)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in everything.collect())
+
+
+def test_decode_stream_equals_batch_with_late_copies(spark, data_root, scratch):
+    from changefold.plans import results
+    from changefold.streaming import results as SR
+
+    base, land = f"{data_root}/sf0.001", f"{scratch}/land"
+    records = read_table(spark, base, "history_records")
+    for part in (records.where("offset < 6"), records.where("offset >= 4")):  # offsets 4 and 5 arrive again
+        part.write.mode("append").parquet(land)
+        got = SR.stream_decode_topic(spark, base, f"{scratch}/out", records=StreamInput(land))
+    expected = results.decode_topic(spark, base)
+    assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(tuple(norm(v) for v in r) for r in expected.collect())
