@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 
 from changefold.config import build_session, ship_code_with_tasks
-from changefold.plans import details, histories, maintenance, results, tables, topics
+from changefold.plans import activity, details, histories, maintenance, named, results, tables, topics
 from changefold.streaming import history as stream_history
 from changefold.streaming import results as stream_results
 from changefold.streaming import tables as stream_tables
@@ -19,6 +19,8 @@ from changefold.streaming import tables as stream_tables
 JOBS = {
     "user_pageviews": histories.user_pageviews,
     "user_pageviews_updates": histories.user_pageviews_updates,
+    "user_pageviews_named": named.user_pageviews_named,
+    "regional_user_changes": activity.regional_user_changes,
     "publish_user_pageviews": results.publish_user_pageviews,
     "user_pageviews_report": results.user_pageviews_report,
     "read_schema_versions": results.read_schema_versions,

@@ -71,6 +71,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/changefold/{job}/{uuid.uuid4().hex}"
 
 
-def table_path(base: str, name: str) -> str:
+def table_path(base: str, name: str, file_format: str = "parquet") -> str:
     """Location of capture or side table ``name`` inside input folder ``base``."""
-    return f"{base.rstrip('/')}/{name}.parquet"
+    return f"{base.rstrip('/')}/{name}.{file_format}"

@@ -132,7 +132,7 @@ def keyed_scan(
     carries: list[Carry],
     *,
     drop_copies: bool = False,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Adds one column per ``Carry`` holding the key's state at each row.
 
@@ -142,12 +142,18 @@ def keyed_scan(
     id): they sit next to each other, change no state, and all but one are
     dropped from the result.
 
+    ``chunk_rows`` None is for the result of a scan by the same key and order,
+    whose ranges are used again.
+
     When keys were split the output has ``chunk`` and ``last_chunk`` columns
     and is partitioned by ``(key, chunk)``; otherwise it has neither and is
     partitioned by ``key``, which later per-key and per-``(key, x)`` stages
     reuse without another exchange.
     """
-    chunked, split = hot_key_chunks(df, key, order[0], chunk_rows)
+    if chunk_rows is None:
+        chunked, split = df, "chunk" in df.columns
+    else:
+        chunked, split = hot_key_chunks(df, key, order[0], chunk_rows)
     sources = sorted({(c.source, c.mode) for c in carries})
     ordering = F.struct(*order)
     body = chunked.withColumn("_pos", F.lit(1)).select(

@@ -8,9 +8,9 @@ from changefold.config import new_work_dir
 from changefold.sources.captures import read_table
 
 
-def topics(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def topics(spark: SparkSession, input_dir: str, file_format: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """The users and page-view captures of ``input_dir``."""
-    return read_table(spark, input_dir, "user_changes"), read_table(spark, input_dir, "view_events")
+    return tuple(read_table(spark, input_dir, name, file_format) for name in ("user_changes", "view_events"))
 
 
 def output_dir(spark: SparkSession, output: str | None, job: str) -> str:
@@ -18,11 +18,12 @@ def output_dir(spark: SparkSession, output: str | None, job: str) -> str:
     return output.rstrip("/") if output else new_work_dir(spark, job)
 
 
-def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, append: bool = False) -> str:
-    """Writes ``df`` as parquet at ``path`` and returns it: a new folder, or with
+def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, append: bool = False,
+                file_format: str = "parquet") -> str:
+    """Writes ``df`` at ``path`` and returns it: a new folder, or with
     ``append`` new files added to an append-only one (a topic or update log).
     Existing files are never overwritten."""
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    df.write.mode("append" if append else "errorifexists").parquet(path)
+    df.write.mode("append" if append else "errorifexists").format(file_format).save(path)
     return path

@@ -107,4 +107,5 @@ TABLE_SCHEMAS = {
 USERS_SCHEMA_ID = 101
 PAGEVIEWS_SCHEMA_ID = 102
 USER_PAGEVIEWS_SCHEMA_ID = 103
+USER_PAGEVIEWS_NAMED_SCHEMA_ID = 104  # with the optional name and surname
 USER_DETAILS_SCHEMA_ID = 106

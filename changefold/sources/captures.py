@@ -16,9 +16,9 @@ from changefold.config import table_path
 RECORD_ID = ["partition", "offset"]
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Reads table ``name`` from folder ``base`` with its declared schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(base, name))
+    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).format(file_format).load(table_path(base, name, file_format))
 
 
 def distinct_records(capture: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:

@@ -153,51 +153,46 @@ class TopicReader:
 class VersionedTable:
     """A keyed table kept current by upserting micro-batches.
 
-    Each committed batch writes a full new version (the previous version with
-    the batch's keys replaced) into its own folder and commits it; readers see
-    the latest committed version.  Rows carry ``seq`` and ``deleted``: a row only
-    replaces a stored row with a lower ``seq``, so replays and redelivered old
-    records change nothing, and deletes stay as tombstones so an older upsert
-    arriving later cannot bring a key back.
+    A batch writes only the rows of its own keys; readers take, for each key, the
+    row with the highest ``seq`` of all batches.  Every ``merge_every`` batches
+    the stored rows are merged into one batch, and older ones are no longer read.
+    So replays and redelivered old records change nothing, and deletes stay as
+    tombstones (``deleted``, if the table has that column), so that an older
+    upsert arriving later cannot bring a key back.
     """
 
-    def __init__(self, root: str, key: list[str], schema: str):
-        self.root, self.key, self.schema = root.rstrip("/"), key, schema
+    MERGED = "merged-"
 
-    def _latest(self, spark: SparkSession) -> DataFrame:
-        committed = _committed(spark, self.root)
-        if not committed:
+    def __init__(self, root: str, key: list[str], schema: str, merge_every: int = 100):
+        self.root, self.key, self.schema, self.merge_every = root.rstrip("/"), key, schema, merge_every
+        self.columns = [c.split(" ")[0] for c in schema.split(", ")]
+
+    def _live_batches(self, committed: dict[int, str]) -> dict[int, str]:
+        """The last merged batch and all after it."""
+        first = max((b for b, attempt in committed.items() if attempt.startswith(self.MERGED)), default=BEFORE_FIRST_BATCH)
+        return {b: attempt for b, attempt in committed.items() if b >= first}
+
+    def _stored(self, spark: SparkSession, batches: dict[int, str]) -> DataFrame:
+        if not batches:
             return spark.createDataFrame([], self.schema)
-        b = max(committed)
-        return spark.read.schema(self.schema).parquet(f"{self.root}/table/batch={b}/attempt={committed[b]}")
+        return spark.read.schema(self.schema).parquet(*[f"{self.root}/table/batch={b}/attempt={a}" for b, a in sorted(batches.items())])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*self.columns), "seq").alias("row")).select("row.*")
 
     def read(self, spark: SparkSession, with_tombstones: bool = False) -> DataFrame:
-        rows = self._latest(spark)
+        rows = self._latest(self._stored(spark, self._live_batches(_committed(spark, self.root))))
         return rows if with_tombstones else rows.where(~F.col("deleted")).drop("deleted")
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Commits ``rows`` as the whole table for ``batch_id`` (skipped when
-        that batch is already committed)."""
-        spark = rows.sparkSession
-        if batch_id in _committed(spark, self.root):
-            return
-        cols = [c.split(" ")[0] for c in self.schema.split(", ")]
-        attempt = uuid.uuid4().hex
-        rows.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/table/batch={batch_id}/attempt={attempt}")
-        _commit(spark, self.root, batch_id, attempt)
-
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Applies ``changes`` (at most one row per key, with ``seq``/``deleted``)."""
+        """Applies ``changes`` (at most one row per key); a batch already committed is skipped."""
         spark = changes.sparkSession
-        if batch_id in _committed(spark, self.root):
+        committed = _committed(spark, self.root)
+        if batch_id in committed:
             return
-        cols = [c.split(" ")[0] for c in self.schema.split(", ")]
-        old = self._latest(spark).alias("o")
-        new = changes.select(*cols).alias("n")
-        cond = [F.col(f"o.{k}") == F.col(f"n.{k}") for k in self.key]
-        merged = old.join(new, on=cond, how="full_outer")
-        take_new = F.col("o.seq").isNull() | (F.col("n.seq").isNotNull() & (F.col("n.seq") > F.col("o.seq")))
-        out = merged.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols])
-        attempt = uuid.uuid4().hex
-        out.write.mode("errorifexists").parquet(f"{self.root}/table/batch={batch_id}/attempt={attempt}")
+        rows, attempt = changes.select(*self.columns), uuid.uuid4().hex
+        live = self._live_batches(committed)
+        if len(live) >= self.merge_every:
+            rows, attempt = self._latest(self._stored(spark, live).unionByName(rows)), self.MERGED + attempt
+        rows.write.mode("errorifexists").parquet(f"{self.root}/table/batch={batch_id}/attempt={attempt}")
         _commit(spark, self.root, batch_id, attempt)

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from changefold.plans import details, histories, maintenance, tables, topics
+from changefold.plans import activity, details, histories, maintenance, named, tables, topics
 from tests.oracle import compare
 
 QUERIES = {
@@ -31,6 +31,9 @@ QUERIES = {
     "out_of_order_times": (topics.out_of_order_times, topics.OUT_OF_ORDER_TIMES_SQL),
     "user_names": (details.user_names_permissive, details.USER_NAMES_SQL),
     "lookup_dimension": (details.lookup_dimension, details.LOOKUP_DIMENSION_SQL),
+    "user_pageviews_named": (named.user_pageviews_named, named.USER_PAGEVIEWS_NAMED_SQL),
+    "user_visits": (activity.user_visits, activity.USER_VISITS_SQL),
+    "regional_user_changes": (activity.regional_user_changes, activity.REGIONAL_USER_CHANGES_SQL),
     "merge_user_changes": (maintenance.merge_user_changes, tables.LATEST_BY_KEY_SQL),
     "incremental_user_pageviews": (maintenance.incremental_user_pageviews, histories.USER_PAGEVIEWS_SQL),
 }

@@ -23,6 +23,15 @@ def test_versioned_table_rules(spark, scratch):
     assert {r.key for r in t.read(spark, with_tombstones=True).collect()} == {"a", "b"}
 
 
+def test_a_batch_writes_only_its_keys_until_batches_are_merged(spark, scratch):
+    t = VersionedTable(f"{scratch}/t", ["key"], SCHEMA, merge_every=2)
+    for batch, key in enumerate(["a", "b", "c", "a"]):
+        t.upsert(_rows(spark, [(key, batch, str(batch), False)]), batch)
+    written = [spark.read.parquet(f"{scratch}/t/table/batch={b}/*").count() for b in range(4)]
+    assert written == [1, 1, 3, 1]
+    assert sorted((r.key, r.v) for r in t.read(spark).collect()) == [("a", "3"), ("b", "1"), ("c", "2")]
+
+
 def test_iterations_are_separate_and_resume(spark, data_root, scratch):
     base = f"{data_root}/sf0.001"
     first = H.replay_iteration(spark, base, prefix="t", iteration=1, root=scratch)
