@@ -4,6 +4,7 @@ the odd tables (nulls, repeated rows, repeated keys)."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from changefold.plans import activity, details, histories, maintenance, named, tables, topics
 from tests.oracle import compare
@@ -21,6 +22,8 @@ QUERIES = {
     "stream_to_table": (tables.stream_to_table, tables.STREAM_TO_TABLE_SQL),
     "table_left_join": (tables.table_left_join, tables.TABLE_LEFT_JOIN_SQL),
     "table_left_join_updates": (tables.table_left_join_updates, tables.TABLE_LEFT_JOIN_UPDATES_SQL),
+    "rekey_views": (tables.rekey_views, tables.REKEY_VIEWS_SQL),
+    "copartition": (tables.copartition, tables.COPARTITION_SQL),
     "scan_changelog": (topics.scan_changelog, topics.SCAN_CHANGELOG_SQL),
     "scan_events": (topics.scan_events, topics.SCAN_EVENTS_SQL),
     "scan_resume": (topics.scan_resume, topics.SCAN_RESUME_SQL),
@@ -54,3 +57,10 @@ def test_flagship_sf001(spark, data_root):
     base = f"{data_root}/sf0.01"
     ok, msg = compare(histories.user_pageviews(spark, base), histories.USER_PAGEVIEWS_SQL, base)
     assert ok, msg
+
+
+def test_equal_keys_of_both_sides_meet_in_one_bucket(spark, data_root):
+    rows = tables.copartition(spark, f"{data_root}/sf0.001", buckets=4)
+    per_key = rows.groupBy("key").agg(F.count_distinct("bucket").alias("buckets"), F.count_distinct("side").alias("sides"))
+    assert per_key.where("buckets > 1").isEmpty() and not per_key.where("sides = 2").isEmpty()
+    assert {r.bucket for r in rows.select("bucket").distinct().collect()} == {0, 1, 2, 3}

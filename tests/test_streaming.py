@@ -164,3 +164,15 @@ def test_decode_stream_equals_batch_with_late_copies(spark, data_root, scratch):
         got = SR.stream_decode_topic(spark, base, f"{scratch}/out", records=StreamInput(land))
     expected = results.decode_topic(spark, base)
     assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(tuple(norm(v) for v in r) for r in expected.collect())
+
+
+def test_published_stream_holds_every_update(spark, data_root):
+    from changefold.operators import avro
+    from changefold.plans.results import READER_FIELDS
+
+    base = f"{data_root}/sf0.001"
+    registry = avro.load_registry(read_table(spark, base, "registry_schemas"))
+    published = avro.decode_framed(H.stream_publish_user_pageviews(spark, base), registry, READER_FIELDS)
+    ok, msg = compare(published, histories.USER_PAGEVIEWS_UPDATES_SQL, base)
+    assert ok, msg
+    assert [r[0] for r in published.select("schema_id").distinct().collect()] == [103]
