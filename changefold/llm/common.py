@@ -25,6 +25,32 @@ def whole_text(df: DataFrame, text_column: str) -> Column:
     return F.coalesce(df[text_column].cast("string"), F.lit(""))
 
 
+def distinct_sample(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """About ``size`` different texts of ``rows(text, group)`` for each group, drawn by hash.
+
+    Copies count once, so the sample stays as small however often a text repeats.
+    """
+    counts = stored(rows.groupBy(group).agg(F.approx_count_distinct("text").alias("texts")), "sample")
+    drawn = F.xxhash64("text").cast("double") / 2.0**64 + 0.5
+    wanted = rows.join(counts, group).filter(drawn * F.col("texts") < size)
+    return wanted.select(group, "text").distinct()
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, largest: int = 1000) -> DataFrame:
+    """``rows`` with the columns of their group in ``groups``, which has one row for each ``key``.
+
+    ``size`` is the column of ``groups`` with the number of their rows.  Fewer
+    than ``largest`` groups can hold more than that part of all rows.  Those are
+    broadcast, so that the rows of a large group never have to meet in one task.
+    """
+    groups = stored(groups, "groups")
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) > total / largest
+    large = F.broadcast(groups.filter(is_large))
+    others = rows.join(large.select(key), key, "left_anti").join(groups.filter(~is_large), key)
+    return rows.join(large, key).unionByName(others)
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``docs`` without the documents listed in ``dropped(gone_id, gone_text)``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.llm.bit_filter import DEFAULT_BITS, bit_filter, with_test
-from changefold.llm.common import stored, whole_text
+from changefold.llm.common import join_groups, stored, whole_text
 
 PREFIX_CHARS = 128
 
@@ -66,7 +66,7 @@ def mark_copies(
         "exact_dedup",
     )
     groups = shared.groupBy("text_sha256").agg(F.max(F.struct("id", "tag")).alias("last"), F.count("*").alias("group_size"))
-    grouped = shared.join(groups, "text_sha256").select(
+    grouped = join_groups(shared, groups, "text_sha256", "group_size").select(
         "row",
         F.col("last.id").alias("keep_id"),
         "group_size",

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.llm.common import stored
+from changefold.llm.common import distinct_sample
 
 PLACES = 1 << 13
 UNDETERMINED = "und"
@@ -110,7 +110,7 @@ def train(
     """A model of the labels in ``labelled``; rows without text or label teach nothing.
 
     N-gram statistics cover all rows.  Clusters are fitted on about
-    ``sample_per_language`` rows of each label, chosen by a hash of their text.
+    ``sample_per_language`` different texts of each label.
     """
     rows = labelled.select(labelled[text_column].alias("text"), labelled[label_column].alias("lang")).filter(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
@@ -129,10 +129,7 @@ def train(
     seen[totals["place"].to_numpy() + 1] = totals["n"]
     idf = np.log((1 + seen[0]) / (1 + seen[1:])) + 1
 
-    sizes = stored(rows.groupBy("lang").count(), "language_id")
-    share = F.least(F.lit(1.0), F.lit(float(sample_per_language)) / F.col("count"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.join(sizes.select("lang", share.alias("share")), "lang").filter(drawn < F.col("share")).select("lang", "text")
+    sample = distinct_sample(rows, "lang", sample_per_language)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = Letters()

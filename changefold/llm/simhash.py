@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.llm.common import stored, whole_text, without_rows
+from changefold.llm.common import join_groups, stored, whole_text, without_rows
 from changefold.llm.components import connected_components
 
 SEED = 42
@@ -128,14 +128,14 @@ def near_copy_groups(
     the smallest is sought, so the group of a single row without id has none.
     """
     rows = stored(fingerprints(docs, id_column, text_column, shingle_words), "simhash")
-    marks = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
+    marks = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "simhash")
     tied = connected_components(near_fingerprints(marks, max_distance))
     grouped = marks.join(tied, marks["fingerprint"] == tied["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "first_id", "copies", F.coalesce("component", "fingerprint").alias("component")
     )
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_mark = grouped.join(names, "component").select("fingerprint", "component", "component_id")
-    return rows.join(by_mark, "fingerprint").select("id", "text_hash", "fingerprint", "component", "component_id")
+    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("marks"))
+    by_mark = join_groups(grouped, names, "component", "marks").select("fingerprint", "copies", "component", "component_id")
+    return join_groups(rows, by_mark, "fingerprint", "copies").select("id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def drop_near_copies(
@@ -151,9 +151,9 @@ def drop_near_copies(
     texts share that smallest id, the one with the smallest text hash stays.
     """
     groups = stored(near_copy_groups(docs, id_column, text_column, shingle_words, max_distance), "simhash")
-    first = groups.groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    first = groups.groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("first"), F.count("*").alias("members"))
     gone = (
-        groups.join(first, "component")
+        join_groups(groups, first, "component", "members")
         .filter(F.struct("id", "text_hash") != F.col("first"))
         .select(F.col("id").alias("gone_id"), F.col("text_hash").alias("gone_text"))
         .distinct()

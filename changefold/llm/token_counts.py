@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefold.llm.common import distinct_sample
+
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 TABLE_SIZE = 1 << 16
 SAMPLE_DOCUMENTS = 4000
@@ -75,11 +77,10 @@ class PieceCounter:
 
 
 def frequent_pieces(docs: DataFrame, text_column: str, tokenizer_path: str, table_size: int, sample_documents: int) -> dict[str, int]:
-    """Token counts of the ``table_size`` most frequent pieces in about ``sample_documents`` texts.
+    """Token counts of the ``table_size`` most frequent pieces in about ``sample_documents`` different texts.
     The table only saves time: counts are the same with any table."""
-    rows = docs.select(docs[text_column].alias("text")).filter(F.col("text").isNotNull())
-    share = min(1.0, sample_documents / max(1, rows.count()))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    rows = docs.select(F.lit("all").alias("corpus"), docs[text_column].alias("text")).filter(F.col("text").isNotNull())
+    sample = distinct_sample(rows, "corpus", sample_documents)
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter, found = PieceCounter(tokenizer_path), Counter()

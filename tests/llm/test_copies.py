@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from changefold.llm import exact_dedup, simhash
+from changefold.llm.common import distinct_sample, join_groups
 from changefold.llm.components import connected_components
 
 DOCS = "doc_id long, text string, kept string, row int"
@@ -111,6 +112,22 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert got == {**{i: 0 for i in range(1, 61)}, **{1000 + i: 1000 for i in range(1, 50)}, 70: 69}
 
 
+def test_rows_of_large_and_small_groups_meet_their_group(spark):
+    keys = ["large"] * 50 + [f"small{i % 20}" for i in range(50)]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, k string")
+    for largest in (1, 10, 1000):  # no group counts as large, one, all
+        got = join_groups(rows, rows.groupBy("k").count(), "k", "count", largest).collect()
+        assert sorted((r.id, r.k, r["count"]) for r in got) == [(i, k, keys.count(k)) for i, k in enumerate(keys)]
+
+
+def test_samples_hold_each_text_once(spark):
+    texts = [("a", "copy")] * 3000 + [("a", f"text {i}") for i in range(2000)] + [("b", "copy")] * 500
+    rows = spark.createDataFrame(texts, "g string, text string")
+    got = distinct_sample(rows, "g", 200).collect()
+    assert len(set(got)) == len(got) and 140 < sum(r.g == "a" for r in got) < 260
+    assert [r.text for r in got if r.g == "b"] == ["copy"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert exact_dedup.mark_copies(none).count() == 0 and exact_dedup.drop_copies(none).count() == 0
