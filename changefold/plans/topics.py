@@ -30,9 +30,9 @@ def scan_resume(
     spark: SparkSession, input_dir: str, group_id: str = "pageviews-report-1", topic: str = "history_records"
 ) -> DataFrame:
     """Records of ``topic`` the consumer group has not consumed yet."""
-    capture = distinct_records(read_table(spark, input_dir, topic))
     committed = read_table(spark, input_dir, "committed_offsets")
-    rows = offsets.resume_from_commits(capture, committed, group_id, topic)
+    unread = offsets.resume_from_commits(read_table(spark, input_dir, topic), committed, group_id, topic)
+    rows = distinct_records(unread)
     return rows.select("partition", "offset", "key", "timestamp", "value")
 
 
