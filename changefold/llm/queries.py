@@ -32,7 +32,9 @@ URL_RULES = [
 
 # Target shares of the training mix.  Sources of one language count alike.
 DOMAIN_WEIGHTS = [("crawl", 0.3), ("collected", 0.7)]
-LANGUAGE_WEIGHTS = [("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15)]
+# Weights count in proportion to the sum of those whose groups have documents.
+OTHER_LANGUAGES = "other"  # documents without a language label, or with one that is not listed
+LANGUAGE_WEIGHTS = [("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15), (OTHER_LANGUAGES, 0.02)]
 CRAWL_SOURCES = ["src0"]
 
 
@@ -133,13 +135,14 @@ def mixing_plan(docs: DataFrame) -> tuple[dict[str, Column], list[DataFrame | No
     """Levels and weights of the training mix: crawled or collected, then language, then source."""
     spark = docs.sparkSession
     domain = F.when(docs["source"].isin(CRAWL_SOURCES), "crawl").otherwise("collected")
-    languages = [(d, lang, w) for d, _ in DOMAIN_WEIGHTS for lang, w in LANGUAGE_WEIGHTS]
+    lang = F.when(docs["lang"].isin([known for known, _ in LANGUAGE_WEIGHTS]), docs["lang"]).otherwise(OTHER_LANGUAGES)
+    languages = [(d, known, w) for d, _ in DOMAIN_WEIGHTS for known, w in LANGUAGE_WEIGHTS]
     weights = [
         spark.createDataFrame(DOMAIN_WEIGHTS, "domain string, weight double"),
         spark.createDataFrame(languages, "domain string, lang string, weight double"),
         None,
     ]
-    return {"domain": domain, "lang": docs["lang"], "source": docs["source"]}, weights
+    return {"domain": domain, "lang": lang, "source": docs["source"]}, weights
 
 
 def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

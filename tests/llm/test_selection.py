@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from changefold.llm import decontaminate, mixing
+from changefold.llm import decontaminate, mixing, queries
 
 
 def shingles(text):
@@ -83,6 +83,17 @@ def test_mix_takes_epochs_and_a_prefix_of_the_next(spark):
     assert got == run(0) and got != run(1)
 
 
+def test_documents_without_a_listed_language_have_a_share(spark):
+    langs = ["en"] * 400 + [None] * 20 + ["it"] * 20
+    docs = spark.createDataFrame([(i, "five words in each text", lang, f"src{i % 2}") for i, lang in enumerate(langs)], "doc_id long, text string, lang string, source string")
+
+    def used(total):
+        return {r.doc_id: r.epochs for r in mixing.mix(docs, *queries.mixing_plan(docs), total_tokens=total).collect()}
+
+    assert used(1e6) == {i: mixing.MAX_EPOCHS for i in range(len(langs))}
+    assert 0 < sum(i >= 400 for i in used(None)) < 40
+
+
 def test_mix_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix(docs, {"source": docs["source"]}, [None]).count() == 0
