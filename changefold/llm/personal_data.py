@@ -38,6 +38,31 @@ def _phone(span: Column) -> Column:
     return F.length(_digits(span)).between(9, 15)
 
 
+# Characters of an IBAN by country, without spaces.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The country sets the length, so that a match never takes in words that follow.
+IBAN = "|".join(f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+
+
 def _iban(span: Column) -> Column:
     """Country code and check digits go to the end, letters become 10 to 35, and the number is 1 modulo 97."""
     plain = F.regexp_replace(span, " ", "")
@@ -47,7 +72,7 @@ def _iban(span: Column) -> Column:
         code = F.ascii(char)
         return F.when(code >= 65, (rest * 100 + code - 55) % 97).otherwise((rest * 10 + code - 48) % 97)
 
-    return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), add) == 1)
+    return F.aggregate(F.split(moved, ""), F.lit(0), add) == 1
 
 
 @dataclass(frozen=True)
@@ -73,7 +98,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _ip, 0.6, r"\bip\b|address|host|server|client"),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _card, 0.7, "card|visa|master|amex|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone, 0.6, "phone|tel|call|mobile|fax|handy|anruf"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _iban, 0.8, "iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", _iban, 0.8, "iban|account|bank|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda span: F.lit(True), 0.3, r"\bssn\b|social security"),
 )
 
