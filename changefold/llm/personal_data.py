@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,17 +122,26 @@ def _spans(kind: Kind, hits: Column, gaps: Column) -> Column:
 
     def span(start: Column, i: Column) -> Column:
         hit = F.get(hits, i)
-        near = F.concat(F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS)))
+        return F.struct(start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("text"))
+
+    return F.filter(F.transform(running_totals(steps), span), lambda s: kind.confirm(s["text"]))
+
+
+def _scored(kind: Kind, spans: Column, blocks: Column) -> Column:
+    """Spans that reach the threshold; ``blocks`` is the whole text in pieces of ``BLOCK``, so that no context needs a walk from its start."""
+
+    def block(i: Column) -> Column:
+        return F.coalesce(F.get(blocks, i), F.lit(""))
+
+    def score(s: Column) -> Column:
+        first, last = (F.floor(s[place] / BLOCK).cast("int") for place in ("start", "end"))
+        before = F.concat(block(first - 1), F.left(block(first), s["start"] - first * BLOCK))
+        after = F.concat(F.substring(block(last), s["end"] - last * BLOCK + 1, F.lit(BLOCK)), block(last + 1))
+        near = F.concat(F.right(before, F.lit(CONTEXT_CHARS)), F.lit(" "), F.left(after, F.lit(CONTEXT_CHARS)))
         bonus = F.when(F.lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(
-            F.lit(kind.name).alias("kind"),
-            start.alias("start"),
-            (start + F.length(hit)).alias("end"),
-            hit.alias("text"),
-            F.round(F.lit(kind.score) + bonus, 2).alias("score"),
-        )
+        return F.struct(F.lit(kind.name).alias("kind"), s["start"], s["end"], s["text"], F.round(F.lit(kind.score) + bonus, 2).alias("score"))
 
-    return F.filter(F.transform(running_totals(steps), span), lambda s: kind.confirm(s["text"]) & (s["score"] >= THRESHOLD))
+    return F.filter(F.transform(spans, score), lambda s: s["score"] >= THRESHOLD)
 
 
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,text:string,score:double>>"
@@ -147,17 +157,20 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = whole_text(docs, text_column)
     rows = docs.select(docs[id_column].alias("id"), text.alias("text"))
     rows = rows.select("id", "text", *[F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)).alias(f"{k.name}_hits") for k in kinds])
-    none = F.array().cast(SPANS_TYPE)
-    found = [
-        F.when(F.size(f"{k.name}_hits") > 0, _spans(k, F.col(f"{k.name}_hits"), F.col(f"{k.name}_gaps"))).otherwise(none)
-        for k in kinds
-    ]
     rows = rows.select(
         "id",
+        "text",
         *[f"{k.name}_hits" for k in kinds],
         *[F.when(F.size(f"{k.name}_hits") > 0, F.split("text", k.pattern, -1)).alias(f"{k.name}_gaps") for k in kinds],
     )
-    return rows.select("id", F.concat(*found).cast(SPANS_TYPE).alias("spans"))
+    found = [F.when(F.size(f"{k.name}_hits") > 0, _spans(k, F.col(f"{k.name}_hits"), F.col(f"{k.name}_gaps"))).alias(k.name) for k in kinds]
+    rows = rows.select("id", "text", *found)
+    some = reduce(Column.__or__, [F.coalesce(F.size(k.name) > 0, F.lit(False)) for k in kinds])
+    blocks = F.when(some, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
+    rows = rows.select("id", *[k.name for k in kinds], blocks.alias("blocks"))
+    none = F.array().cast(SPANS_TYPE)
+    scored = [F.when(F.size(k.name) > 0, _scored(k, F.col(k.name), F.col("blocks"))).otherwise(none) for k in kinds]
+    return rows.select("id", F.concat(*scored).cast(SPANS_TYPE).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
