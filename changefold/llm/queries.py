@@ -11,6 +11,7 @@ from changefold.config import new_work_dir, table_path
 from changefold.llm import (
     decontaminate,
     exact_dedup,
+    hard_negatives,
     language_id,
     mixing,
     personal_data,
@@ -149,3 +150,16 @@ def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that make up a training mix as large as the corpus, and how often each is used."""
     docs = _table(spark, sf_dir, "documents")
     return mixing.mix(docs, *mixing_plan(docs), columns=["doc_id", "lang", "source"])
+
+
+def embedding_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near misses of another label for every fiftieth embedding and each of its best matches.
+
+    Components are rounded down to steps of 1/256.  Every seventh embedding gets
+    the next label, so that some rows are labelled wrongly.
+    """
+    rows = _table(spark, sf_dir, "embeddings")
+    label = F.when(rows["vec_id"] % 7 == 0, (rows["label"] + 1) % 10).otherwise(rows["label"])
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256)))
+    whole = rows.select("vec_id", label.alias("label"), steps.alias("embedding"))
+    return hard_negatives.mine_hard_negatives(whole, whole["vec_id"] % 50 == 0, "vec_id", "embedding")
