@@ -20,6 +20,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sorted_table(df: DataFrame, key: str, order: list[str], job: str) -> DataFrame:
+    """Like :func:`stored`, in buckets of ``key`` that are sorted by ``order``.
+
+    Tables stored so in one session are merged by ``key`` without a shuffle.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(spark, job)
+    name = f"{job}_{path.rsplit('/', 1)[-1]}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*order).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the entry in the catalog: the files stay in the work folder
+    return table
+
+
 def whole_text(df: DataFrame, text_column: str) -> Column:
     """The text of a row; null counts as empty."""
     return F.coalesce(df[text_column].cast("string"), F.lit(""))

@@ -13,6 +13,7 @@ from changefold.llm import (
     exact_dedup,
     hard_negatives,
     language_id,
+    line_dedup,
     mixing,
     personal_data,
     secret_scan,
@@ -163,3 +164,9 @@ def embedding_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256)))
     whole = rows.select("vec_id", label.alias("label"), steps.alias("embedding"))
     return hard_negatives.mine_hard_negatives(whole, whole["vec_id"] % 50 == 0, "vec_id", "embedding")
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents or more have."""
+    left = line_dedup.drop_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
