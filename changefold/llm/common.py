@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.config import new_work_dir
@@ -20,21 +23,45 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sorted_table(df: DataFrame, key: str, order: list[str], job: str) -> DataFrame:
+def by_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` to as many partitions as a sorted table has buckets."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def sorted_table(df: DataFrame, key: str, order: list[str], job: str, dealt: bool = False) -> DataFrame:
     """Like :func:`stored`, in buckets of ``key`` that are sorted by ``order``.
 
     Tables stored so in one session are merged by ``key`` without a shuffle.
+    ``dealt`` says that ``df`` keeps the partitions of :func:`by_key`.
     """
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = new_work_dir(spark, job)
     name = f"{job}_{path.rsplit('/', 1)[-1]}"
-    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*order).option("path", path).saveAsTable(name)
+    rows = df if dealt else by_key(df, key)
+    rows.write.bucketBy(buckets, key).sortBy(*order).option("path", path).saveAsTable(name)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the entry in the catalog: the files stay in the work folder
     return table
 
 
+@contextmanager
+def merged_by_key(spark: SparkSession) -> Iterator[None]:
+    """Sorted tables that are joined in this block by their key and further columns stay where they are.
+
+    By default Spark shuffles tables that are not dealt by all columns of a join.
+    """
+    wanted = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def whole_text(df: DataFrame, text_column: str) -> Column:
     """The text of a row; null counts as empty."""
     return F.coalesce(df[text_column].cast("string"), F.lit(""))

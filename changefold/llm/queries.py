@@ -16,6 +16,7 @@ from changefold.llm import (
     line_dedup,
     mixing,
     personal_data,
+    phrases,
     secret_scan,
     simhash,
     token_counts,
@@ -170,3 +171,8 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
     """What is left of every document without the lines that ten documents or more have."""
     left = line_dedup.drop_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of two or three words in each language."""
+    return phrases.mine_phrases(_table(spark, sf_dir, "documents"))
