@@ -104,3 +104,18 @@ def test_bursts_are_split_by_row_count(spark):
 def test_history_volume_of_split_keys(spark, data_root):
     base = f"{data_root}/sf0.001"
     assert _rows(histories.history_volume(spark, base)) == _rows(histories.history_volume(spark, base, chunk_rows=16))
+
+
+def test_running_ranges_are_cut_by_updates(spark, scratch):
+    # User_3 is deleted before nearly all views; User_4 stays, so each view publishes a whole map.
+    records = [U("User_3"), DEL("User_3"), U("User_4")]
+    records += [V(i, f"Page_{i % 7}", userid=user) for i in range(300) for user in ("User_3", "User_4")] + [U("User_3")]
+    users, views = captures(spark, records)
+    users.write.parquet(f"{scratch}/user_changes.parquet")
+    views.write.parquet(f"{scratch}/view_events.parquet")
+    cut = histories.running_updates(spark, scratch, chunk_rows=50)
+    ranges = {r.key: r.n for r in cut.groupBy("key").agg(F.countDistinct("chunk").alias("n")).collect()}
+    assert ranges["User_3"] == 1 and ranges["User_4"] >= 3
+    rows = history.running_histories(cut)
+    assert _rows(rows) == _rows(history.running_histories(histories.updates(spark, scratch)))
+    assert max(len(r.pageviews or {}) for r in rows.collect()) == 300
