@@ -75,6 +75,11 @@ def users_with_latest_view(users: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def newest_by_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The row of each key with the highest ``order``, with all columns of ``rows``."""
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
+
+
 def key_bucket(key: F.Column, n: int) -> F.Column:
     """Bucket in ``[0, n)`` from a stable hash of the key; equal keys, equal bucket."""
     return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")

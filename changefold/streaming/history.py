@@ -3,12 +3,11 @@
 Spark rejects a stream-stream left join in update mode and any outer join
 without watermarks, and a watermark would drop records the job must keep.  So
 both topics are unioned into one keyed stream and a single stateful operator
-(``applyInPandasWithState``, no timeout) keeps, per key: the current user, the
-latest view, the accumulator, and the highest ``seq`` applied from each topic.
-Each micro-batch's records of a key are applied in ``seq`` order; records at or
-below their topic's stored ``seq`` are redelivered copies and are skipped, even
-when the copy arrives in a later micro-batch.  State lives in the checkpoint (RocksDB
-when configured), so a restart resumes without losing or repeating updates.
+(``transformWithState``, see ``fold``) keeps what it needs of each user without
+any time limit.  Each micro-batch's records of a key are applied in ``seq``
+order; records at or below their topic's stored ``seq`` are redelivered copies
+and are skipped, even when the copy arrives in a later micro-batch.  State lives
+in the checkpoint, so a restart resumes without losing or repeating updates.
 
 Each stream must deliver its topic in ``seq`` order across micro-batches.  One
 topic may run ahead of the other: records are folded in the order micro-batches
@@ -17,116 +16,70 @@ bring them, and none is dropped for that.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changefold import schemas
 from changefold.config import checkpoint_root, new_work_dir
 from changefold.operators import avro
-from changefold.operators.timeline import USER_SIDE, VIEW_SIDE, rekey_views
+from changefold.operators.tables import newest_by_key
+from changefold.operators.timeline import rekey_views
 from changefold.operators.validation import quarantine, valid_users, valid_views
 from changefold.sources.captures import read_table
-from changefold.streaming.sinks import VersionedTable
-from changefold.streaming.sources import StreamInput, capture_input, read_capture_stream
+from changefold.streaming import fold
+from changefold.streaming.fold import JOIN_SCHEMA
+from changefold.streaming.sources import StreamInput, StreamSettings
 
-STATE_SCHEMA = (
-    "live boolean, userid string, viewtime string, pageid string, first_uid string, "
-    "n_updates long, acc string, last_user_seq long, last_view_seq long"
-)
 UPDATES_SCHEMA = "key string, seq long, userid string, pageviews map<string,string>"
-# What the stateful step emits: maps travel as JSON text (fast to produce in
-# Python, parsed back in the JVM) instead of entry-by-entry Arrow conversion.
-_EMIT_SCHEMA = "key string, seq long, userid string, pageviews_json string"
-JOIN_SCHEMA = "key string, seq long, deleted boolean, userid string, viewtime long, pageid string"
-TABLE_SCHEMA = "key string, seq long, userid string, pageviews map<string,string>, deleted boolean"
-
+PUBLISHED_SCHEMA = UPDATES_SCHEMA + ", number long, name string, surname string"
+QUARANTINE_SCHEMA = "topic string, partition int, offset long, seq long, reason string"
 MODES = ("updates", "last", "join")
+DEFAULTS = StreamSettings()
 
 
 def stream_log(users: DataFrame, views: DataFrame, whole_values: bool = True) -> DataFrame:
-    """Records of both topics as one flat keyed log (the only columns the
-    stateful step needs; view time as text so pandas never turns it to float).
+    """Records of both topics as one flat keyed log, the input of the stateful step.
     With ``whole_values``, records with a null field are left out."""
     v = F.col("value")
     u = (valid_users(users) if whole_values else users.where(F.col("key").isNotNull())).select(
-        "key", "seq", F.lit(USER_SIDE).alias("side"), v.isNotNull().alias("live"),
-        v["userid"].alias("userid"), F.lit(None).cast("string").alias("viewtime"),
-        F.lit(None).cast("string").alias("pageid"),
+        "key", "seq", F.lit(fold.USER).alias("side"), v.isNotNull().alias("live"), v["userid"].alias("userid")
     )
     pv = rekey_views(valid_views(views) if whole_values else views).select(
-        "key", "seq", F.lit(VIEW_SIDE).alias("side"), F.lit(None).cast("boolean").alias("live"),
-        F.lit(None).cast("string").alias("userid"), v["viewtime"].cast("string").alias("viewtime"),
-        v["pageid"].alias("pageid"),
+        "key", "seq", F.lit(fold.VIEW).alias("side"), v["viewtime"].cast("string").alias("viewtime"), v["pageid"].alias("pageid")
+    )
+    return _log(u).unionByName(_log(pv))
+
+
+def details_log(details: DataFrame) -> DataFrame:
+    """``details(key, name, surname)`` as records of the log."""
+    return _log(details.select("key", F.lit(fold.DETAILS).alias("side"), "name", "surname"))
+
+
+def _log(rows: DataFrame) -> DataFrame:
+    """``rows`` with all columns of the log, null where they have none."""
+    columns = [column.split(" ") for column in fold.LOG_SCHEMA.split(", ")]
+    return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns])
+
+
+def published_maps(changes: DataFrame) -> DataFrame:
+    """Every published update with the map entries in force at it, and its number among those of its key."""
+    entries = F.arrays_zip("viewtimes", "pages", "since", "until")
+    rows = changes.select("*", entries.alias("entries"), F.posexplode("seqs").alias("place", "seq"))
+    in_force = F.filter(
+        "entries", lambda e: (e["since"] <= F.col("place")) & (e["until"].isNull() | (e["until"] > F.col("place")))
+    )
+    pages = F.map_from_entries(F.transform(in_force, lambda e: F.struct(e["viewtimes"], e["pages"])))
+    empty = F.coalesce(F.col("seq") == F.col("empty_seq"), F.lit(False))
+    return rows.select(
+        "key", "seq", "userid", F.when(~empty, pages).alias("pageviews"),
+        (F.col("published") + F.col("place")).alias("number"), "name", "surname",
     )
-    return u.unionByName(pv)
-
-
-_IN_COLS = ("seq", "side", "live", "userid", "viewtime", "pageid")
-
-
-def _by_seq(row):
-    return row[0]
-
-
-def _fold_key(mode: str):
-    out_cols = [c.split(" ")[0] for c in (JOIN_SCHEMA if mode == "join" else _EMIT_SCHEMA).split(", ")]
-
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Plain Python lists: per-group pandas calls cost more than the fold.
-        rows = []
-        for pdf in batches:
-            rows.extend(pdf[list(_IN_COLS)].to_numpy(dtype=object).tolist())
-        rows.sort(key=_by_seq)
-        if state.exists:
-            live, userid, viewtime, pageid, first_uid, n, text, *last = state.get
-            acc = None if text is None else json.loads(text)
-        else:
-            live, userid, viewtime, pageid, first_uid, n, text, last = False, None, None, None, None, 0, None, [None, None]
-            acc = None
-        k = key[0]
-        out = []
-        for seq, side, set_live, uid, vt, page in rows:
-            if last[side] is not None and seq <= last[side]:
-                continue  # a redelivered copy
-            last[side] = seq
-            was_live = live
-            if side == USER_SIDE:
-                live = bool(set_live)
-                if live:
-                    userid = uid
-                elif was_live and mode == "join":
-                    out.append((k, seq, True, None, None, None))
-            else:
-                viewtime, pageid = vt, page
-            if not live:
-                continue
-            if mode == "join":
-                out.append((k, seq, False, userid, None if viewtime is None else int(viewtime), pageid))
-                continue
-            if n == 0:
-                first_uid = userid
-                acc = None if viewtime is None else {viewtime: pageid}
-            else:
-                if acc is None:
-                    acc = {}
-                if viewtime is not None:
-                    acc[viewtime] = pageid
-            n += 1
-            text = None if acc is None else json.dumps(acc, ensure_ascii=False)
-            out.append((k, seq, first_uid, text))
-        state.update((live, userid, viewtime, pageid, first_uid, n, text, *last))
-        if not out:
-            return
-        if mode == "last":
-            out = out[-1:]
-        yield pd.DataFrame(dict(zip(out_cols, map(list, zip(*out)))))
-
-    return fold
+
+
+def fold_log(log: DataFrame, last_only: bool = False) -> DataFrame:
+    """The updates published for the records of ``log`` (columns of ``PUBLISHED_SCHEMA``)."""
+    changes = log.groupBy("key").transformWithState(fold.HistoryFold(last_only), fold.CHANGES_SCHEMA, "append", "None")
+    return published_maps(changes)
 
 
 def history_stream(users: DataFrame, views: DataFrame, mode: str = "updates") -> DataFrame:
@@ -138,72 +91,48 @@ def history_stream(users: DataFrame, views: DataFrame, mode: str = "updates") ->
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    rows = stream_log(users, views, whole_values=mode != "join").groupBy("key").applyInPandasWithState(
-        _fold_key(mode),
-        JOIN_SCHEMA if mode == "join" else _EMIT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    log = stream_log(users, views, whole_values=mode != "join")
     if mode == "join":
-        return rows
-    return rows.select("key", "seq", "userid", F.from_json("pageviews_json", schemas.PAGEVIEWS_MAP).alias("pageviews"))
+        return log.groupBy("key").transformWithState(fold.JoinChanges(), JOIN_SCHEMA, "append", "None")
+    return fold_log(log, mode == "last")
 
 
-def _run(query, timeout: float | None):
-    query.awaitTermination(timeout)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout} s")
-    if query.exception():
-        raise query.exception()
+def ignored_records(users: DataFrame, views: DataFrame, mode: str = "updates") -> DataFrame:
+    """The records that a history stream cannot use, each once.
 
-
-def _run_all(queries: list, timeout: float | None) -> None:
-    """Waits for all ``queries``; if one fails, none is left running."""
-    try:
-        for q in queries:
-            _run(q, timeout)
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+    Spark remembers the ids of these few records, so copies that come in a later
+    micro-batch are recognised in whatever order they arrive.
+    """
+    if mode == "join":  # which only needs keys
+        users, views = users.where(F.col("key").isNull()), views.where(F.col("value.userid").isNull())
+    return quarantine(users, views).dropDuplicates(["topic", "partition", "offset"])
 
 
 def run_history_stream(
     spark: SparkSession,
-    users_src: StreamInput,
-    views_src: StreamInput,
+    users_src: str | StreamInput,
+    views_src: str | StreamInput,
     out: str,
     checkpoint: str,
     mode: str = "updates",
-    max_files_per_trigger: int | None = None,
+    settings: StreamSettings = DEFAULTS,
     query_name: str | None = None,
-    timeout: float | None = None,
 ) -> None:
-    """Runs the history stream over everything available, then stops.
+    """Runs the history stream until its trigger ends it.
 
-    Writes ``<out>/updates`` through the exactly-once file sink and the ignored
+    Adds to ``<out>/updates`` through the exactly-once file sink and the ignored
     records to ``<out>/quarantine``, each query with its own checkpoint folder
     under ``checkpoint``.
     """
-    users = read_capture_stream(spark, users_src, "user_changes", max_files_per_trigger)
-    views = read_capture_stream(spark, views_src, "view_events", max_files_per_trigger)
-    ignored = quarantine(users, views)
-    if mode == "join":  # which only needs keys
-        ignored = quarantine(users.where(F.col("key").isNull()), views.where(F.col("value.userid").isNull()))
-    writer = history_stream(users, views, mode).writeStream.format("parquet")
-    if query_name:
-        writer = writer.queryName(query_name)
-    q = writer.option("checkpointLocation", f"{checkpoint}/updates").trigger(availableNow=True).start(f"{out}/updates")
-    bad = (
-        ignored
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True)
-        .start(f"{out}/quarantine")
+    users = settings.read(spark, users_src, "user_changes")
+    views = settings.read(spark, views_src, "view_events")
+    rows = history_stream(users, views, mode)
+    if mode != "join":
+        rows = rows.drop("name", "surname")
+    settings.wait(
+        settings.append(rows, f"{out}/updates", f"{checkpoint}/updates", query_name),
+        settings.append(ignored_records(users, views, mode), f"{out}/quarantine", f"{checkpoint}/quarantine"),
     )
-    _run_all([q, bad], timeout)
 
 
 def _dirs(spark: SparkSession, output: str | None, job: str) -> tuple[str, str]:
@@ -212,91 +141,86 @@ def _dirs(spark: SparkSession, output: str | None, job: str) -> tuple[str, str]:
 
 
 def stream_user_pageviews(spark: SparkSession, input_dir: str, output: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          settings: StreamSettings = DEFAULTS) -> DataFrame:
     """The streaming history job over the captures of ``input_dir``: appends
     every update to ``<output>/updates`` and the ignored records to
     ``<output>/quarantine``; checkpoints under ``<output>/_checkpoint``.  Running
     it again with the same ``output`` resumes where it stopped."""
     out, cp = _dirs(spark, output, "stream_user_pageviews")
-    run_history_stream(spark, capture_input(input_dir, "user_changes"), capture_input(input_dir, "view_events"),
-                       out, cp, "updates", max_files_per_trigger=max_files_per_trigger)
-    return spark.read.schema(UPDATES_SCHEMA).parquet(f"{out}/updates")
+    run_history_stream(spark, input_dir, input_dir, out, cp, "updates", settings)
+    return settings.written(spark, f"{out}/updates", UPDATES_SCHEMA)
 
 
 def stream_coalesced_user_pageviews(spark: SparkSession, input_dir: str, output: str | None = None,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    settings: StreamSettings = DEFAULTS) -> DataFrame:
     """The streaming history job emitting only each key's last update per
     micro-batch, with the full accumulated map."""
     out, cp = _dirs(spark, output, "stream_coalesced_user_pageviews")
-    run_history_stream(spark, capture_input(input_dir, "user_changes"), capture_input(input_dir, "view_events"),
-                       out, cp, "last", max_files_per_trigger=max_files_per_trigger)
-    return spark.read.schema(UPDATES_SCHEMA).parquet(f"{out}/updates")
+    run_history_stream(spark, input_dir, input_dir, out, cp, "last", settings)
+    return settings.written(spark, f"{out}/updates", UPDATES_SCHEMA)
 
 
 def stream_table_left_join_updates(spark: SparkSession, input_dir: str, output: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   settings: StreamSettings = DEFAULTS) -> DataFrame:
     """The users-with-latest-view join kept current over both streams, emitting
     each change (tombstones for deletes of live users)."""
     out, cp = _dirs(spark, output, "stream_table_left_join_updates")
-    run_history_stream(spark, capture_input(input_dir, "user_changes"), capture_input(input_dir, "view_events"),
-                       out, cp, "join", max_files_per_trigger=max_files_per_trigger)
-    return spark.read.schema(JOIN_SCHEMA).parquet(f"{out}/updates")
+    run_history_stream(spark, input_dir, input_dir, out, cp, "join", settings)
+    return settings.written(spark, f"{out}/updates", JOIN_SCHEMA)
 
 
 def stream_publish_user_pageviews(spark: SparkSession, input_dir: str, output: str | None = None,
-                                  max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
+                                  settings: StreamSettings = DEFAULTS) -> DataFrame:
     """The deployed history job end to end: both topics streamed, every update
     published to ``<output>/user_pageviews`` as key, seq and a value framed with
     registered schema 103.  Exactly once through the file sink's log."""
     out, cp = _dirs(spark, output, "stream_publish_user_pageviews")
-    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas"))
+    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas", settings.input_format))
     sid = schemas.USER_PAGEVIEWS_SCHEMA_ID
-    users = read_capture_stream(spark, capture_input(input_dir, "user_changes"), "user_changes", max_files_per_trigger)
-    views = read_capture_stream(spark, capture_input(input_dir, "view_events"), "view_events", max_files_per_trigger)
+    users, views = (settings.read(spark, input_dir, name) for name in ("user_changes", "view_events"))
     rows = history_stream(users, views, "updates").select(
         "key", "seq", avro.encode_framed(F.struct("userid", "pageviews"), sid, registry[sid]).alias("value")
     )
-    q = (rows.writeStream.format("parquet").option("checkpointLocation", f"{cp}/topic")
-         .trigger(availableNow=True).start(f"{out}/user_pageviews"))
-    bad = (quarantine(users, views).writeStream.format("parquet").option("checkpointLocation", f"{cp}/quarantine")
-           .trigger(availableNow=True).start(f"{out}/quarantine"))
-    _run_all([q, bad], timeout)
-    return spark.read.schema("key string, seq long, value binary").parquet(f"{out}/user_pageviews")
+    settings.wait(
+        settings.append(rows, f"{out}/user_pageviews", f"{cp}/topic"),
+        settings.append(ignored_records(users, views), f"{out}/quarantine", f"{cp}/quarantine"),
+    )
+    return settings.written(spark, f"{out}/user_pageviews", "key string, seq long, value binary")
 
 
 def stream_user_pageviews_table(spark: SparkSession, input_dir: str, output: str | None = None,
-                                max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
-    """Keeps a stored per-user history table current: after each micro-batch,
-    each key updated in it gets its row replaced by its latest update."""
+                                settings: StreamSettings = DEFAULTS) -> DataFrame:
+    """A per-user history table kept current: each micro-batch adds the new row of
+    every key that it updates, and readers take the newest row of each key."""
     out, cp = _dirs(spark, output, "stream_user_pageviews_table")
-    table = VersionedTable(f"{out}/table", ["key"], TABLE_SCHEMA)
-    users = read_capture_stream(spark, capture_input(input_dir, "user_changes"), "user_changes", max_files_per_trigger)
-    views = read_capture_stream(spark, capture_input(input_dir, "view_events"), "view_events", max_files_per_trigger)
-    rows = history_stream(users, views, "last").withColumn("deleted", F.lit(False))
-    q = (rows.writeStream.foreachBatch(lambda df, bid: table.upsert(df, bid))
-         .option("checkpointLocation", f"{cp}/table").trigger(availableNow=True).start())
-    _run(q, timeout)
-    return table.read(spark)
+    run_history_stream(spark, input_dir, input_dir, out, cp, "last", settings)
+    rows = newest_by_key(settings.written(spark, f"{out}/updates", f"{UPDATES_SCHEMA}, number long"), ["key"], "number")
+    return rows.drop("number")
 
 
 def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The history stream's stored accumulator per key, read from its checkpoint
+    """The history stream's accumulated map per key, read from its checkpoint
     (``<output>/_checkpoint/updates`` of ``stream_user_pageviews``) without
     touching the running query.  Keys that never had a current user have none."""
-    st = spark.read.format("statestore").load(checkpoint)
-    g = F.col("value.groupState")
-    return st.where(g["n_updates"] > 0).select(
-        F.col("key.key").alias("key"),
-        g["first_uid"].alias("userid"),
-        F.from_json(g["acc"], schemas.PAGEVIEWS_MAP).alias("pageviews"),
+    def state(variable: str) -> DataFrame:
+        return spark.read.format("statestore").option("stateVarName", variable).load(checkpoint)
+
+    latest, entries = state("latest"), state("entries")
+    maps = entries.groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("user_map_key.viewtime", "user_map_value.pageid"))).alias("pageviews")
+    )
+    value = F.col("value")
+    is_empty = F.coalesce(value["empty_seq"] == value["last_update_seq"], F.lit(False))
+    pageviews = F.when(~is_empty, F.coalesce("pageviews", F.create_map().cast(schemas.PAGEVIEWS_MAP)))
+    return latest.where(value["last_update_seq"].isNotNull()).join(maps, "key", "left").select(
+        "key.key", value["first_userid"].alias("userid"), pageviews.alias("pageviews")
     )
 
 
 def read_state_after_stream(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Runs the history stream over ``input_dir`` and reads back its state."""
     out, cp = _dirs(spark, output, "read_state")
-    run_history_stream(spark, capture_input(input_dir, "user_changes"), capture_input(input_dir, "view_events"),
-                       out, cp, "updates")
+    run_history_stream(spark, input_dir, input_dir, out, cp)
     return read_state(spark, f"{cp}/updates")
 
 
@@ -307,7 +231,7 @@ def job_id(prefix: str, iteration: int) -> str:
 
 
 def replay_iteration(spark: SparkSession, input_dir: str, prefix: str = "changefold", iteration: int = 1,
-                     root: str | None = None) -> DataFrame:
+                     root: str | None = None, settings: StreamSettings = DEFAULTS) -> DataFrame:
     """Runs iteration ``iteration`` of the streaming history job.
 
     Checkpoint, consumer group (query name) and output path derive from the job
@@ -317,9 +241,8 @@ def replay_iteration(spark: SparkSession, input_dir: str, prefix: str = "changef
     """
     jid = job_id(prefix, iteration)
     base = f"{(root or checkpoint_root(spark)).rstrip('/')}/changefold/iterations/{jid}"
-    run_history_stream(spark, capture_input(input_dir, "user_changes"), capture_input(input_dir, "view_events"),
-                       f"{base}/output", f"{base}/checkpoint", "updates", query_name=jid)
-    return spark.read.schema(UPDATES_SCHEMA).parquet(f"{base}/output/updates")
+    run_history_stream(spark, input_dir, input_dir, f"{base}/output", f"{base}/checkpoint", "updates", settings, jid)
+    return settings.written(spark, f"{base}/output/updates", UPDATES_SCHEMA)
 
 
 def replay_new_iteration(spark: SparkSession, input_dir: str) -> DataFrame:

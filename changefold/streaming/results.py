@@ -11,9 +11,9 @@ from changefold.functions.text import prefixed_key
 from changefold.operators import avro
 from changefold.plans.results import HISTORY_FIELDS, READER_FIELDS, report_rows
 from changefold.sources.captures import read_table
-from changefold.streaming.history import _dirs, _run
-from changefold.streaming.sinks import DEFAULT_RETRY_DELAY_SECONDS, RetryingBatchWriter, TopicReader, read_committed
-from changefold.streaming.sources import StreamInput, capture_input, read_capture_stream
+from changefold.streaming.history import DEFAULTS, _dirs
+from changefold.streaming.sinks import DEFAULT_RETRY_DELAY_SECONDS, RetryingBatchWriter, TopicReader, read_written
+from changefold.streaming.sources import StreamInput, StreamSettings
 
 DECODED_SCHEMA = (
     "partition int, offset long, key string, schema_id int, deleted boolean, userid string, "
@@ -22,32 +22,30 @@ DECODED_SCHEMA = (
 REPORT_SCHEMA = "partition int, offset long, key string, message string"
 
 
-def _read_topic(spark: SparkSession, records: StreamInput, reader: TopicReader, checkpoint: str,
-                max_files_per_trigger: int | None, timeout: float | None) -> None:
-    """Streams result records through ``reader`` until all that is there has been read."""
+def _read_topic(spark: SparkSession, records: str | StreamInput, reader: TopicReader, checkpoint: str,
+                settings: StreamSettings) -> None:
+    """Streams result records through ``reader`` until the trigger ends it."""
     reader.begin(spark)
-    stream = read_capture_stream(spark, records, "history_records", max_files_per_trigger)
-    q = stream.writeStream.foreachBatch(reader).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q, timeout)
+    stream = settings.read(spark, records, "history_records")
+    settings.wait(settings.start(stream.writeStream.foreachBatch(reader), checkpoint))
 
 
 def stream_decode_topic(spark: SparkSession, input_dir: str, output: str | None = None,
-                        max_files_per_trigger: int | None = None, timeout: float | None = None,
-                        records: StreamInput | None = None) -> DataFrame:
+                        settings: StreamSettings = DEFAULTS, records: StreamInput | None = None) -> DataFrame:
     """Decodes the result topic as it arrives: writes every record's typed row
     to ``decoded`` and the undecodable ones also to ``quarantine``, once per
     micro-batch id.  Returns the decoded rows."""
     out, cp = _dirs(spark, output, "stream_decode_topic")
-    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas"))
+    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas", settings.input_format))
     columns = [c.split(" ")[0] for c in DECODED_SCHEMA.split(", ")]
     writer = RetryingBatchWriter(
         f"{out}/sink",
         {"decoded": lambda b: b, "quarantine": lambda b: b.where(F.col("error").isNotNull())},
+        file_format=settings.output_format,
     )
     reader = TopicReader(writer, lambda b: avro.decode_framed(b, registry, HISTORY_FIELDS).select(*columns))
-    _read_topic(spark, records or capture_input(input_dir, "history_records"), reader, f"{cp}/decode",
-                max_files_per_trigger, timeout)
-    return read_committed(spark, f"{out}/sink", "decoded", DECODED_SCHEMA)
+    _read_topic(spark, records or input_dir, reader, f"{cp}/decode", settings)
+    return read_written(spark, f"{out}/sink", "decoded", DECODED_SCHEMA, settings.output_format)
 
 
 def committed_start(spark: SparkSession, input_dir: str, group_id: str) -> dict[str, int]:
@@ -62,8 +60,7 @@ def committed_start(spark: SparkSession, input_dir: str, group_id: str) -> dict[
 def stream_user_pageviews_report(
     spark: SparkSession, input_dir: str, output: str | None = None, group_id: str | None = "pageviews-report-1",
     delay: float = DEFAULT_RETRY_DELAY_SECONDS, attempts: int | None = None,
-    max_files_per_trigger: int | None = None, timeout: float | None = None, write=None,
-    records: StreamInput | None = None, permissive: bool = True,
+    settings: StreamSettings = DEFAULTS, write=None, records: StreamInput | None = None, permissive: bool = True,
 ) -> DataFrame:
     """The report consumer as a stream starting where ``group_id`` stopped
     (None: at the earliest record).
@@ -77,7 +74,7 @@ def stream_user_pageviews_report(
     ``input_dir``).  Returns ``partition, offset, key, message``.
     """
     out, cp = _dirs(spark, output, "stream_user_pageviews_report")
-    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas"))
+    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas", settings.input_format))
     reader_schema = registry[schemas.USER_PAGEVIEWS_SCHEMA_ID]
 
     def report(decoded: DataFrame) -> DataFrame:
@@ -86,40 +83,39 @@ def stream_user_pageviews_report(
     outputs = {"rows": report, "lines": lambda b: report(b).select("message")}
     if permissive:
         outputs["quarantine"] = lambda b: b.where(F.col("error").isNotNull()).drop("userid", "pageviews")
-    writer = RetryingBatchWriter(f"{out}/sink", outputs, delay=delay, attempts=attempts, write=write, formats={"lines": "text"})
+    writer = RetryingBatchWriter(f"{out}/sink", outputs, delay=delay, attempts=attempts, write=write,
+                                 formats={"lines": "text"}, file_format=settings.output_format)
     reader = TopicReader(
         writer,
         lambda b: avro.decode_framed(b, registry, READER_FIELDS, reader=reader_schema),
         (lambda s: committed_start(s, input_dir, group_id)) if group_id else None,
     )
-    _read_topic(spark, records or capture_input(input_dir, "history_records"), reader, f"{cp}/report",
-                max_files_per_trigger, timeout)
-    return read_committed(spark, f"{out}/sink", "rows", REPORT_SCHEMA)
+    _read_topic(spark, records or input_dir, reader, f"{cp}/report", settings)
+    return read_written(spark, f"{out}/sink", "rows", REPORT_SCHEMA, settings.output_format)
 
 
 def sink_with_retry(
     spark: SparkSession, input_dir: str, output: str | None = None, delay: float = DEFAULT_RETRY_DELAY_SECONDS,
-    attempts: int | None = None, write=None, max_files_per_trigger: int | None = None,
+    attempts: int | None = None, write=None, settings: StreamSettings = DEFAULTS,
 ) -> DataFrame:
     """Delivers every report line, from the earliest record, through a sink whose
     writes may fail: each batch is retried every ``delay`` seconds and written
     once per batch id."""
     out = output or new_work_dir(spark, "sink_with_retry")
-    return stream_user_pageviews_report(spark, input_dir, out, None, delay, attempts, max_files_per_trigger, write=write)
+    return stream_user_pageviews_report(spark, input_dir, out, None, delay, attempts, settings, write=write)
 
 
 def stream_user_names(spark: SparkSession, input_dir: str, output: str | None = None,
-                      max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
+                      settings: StreamSettings = DEFAULTS) -> DataFrame:
     """The details producer as a stream: requests (landing in ``requested_at``
     order) are looked up in the directory, read once at start, and published
     to ``user_names`` as key plus a value framed with registered schema 106;
     requests without a complete directory row go to ``quarantine``."""
     out, cp = _dirs(spark, output, "stream_user_names")
-    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas"))
+    registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas", settings.input_format))
     sid = schemas.USER_DETAILS_SCHEMA_ID
-    directory = read_table(spark, input_dir, "person_directory").withColumn("_found", F.lit(True))
-    requests = read_capture_stream(spark, capture_input(input_dir, "detail_requests"), "detail_requests",
-                                   max_files_per_trigger).withColumn("userid", prefixed_key(F.col("n")))
+    directory = read_table(spark, input_dir, "person_directory", settings.input_format).withColumn("_found", F.lit(True))
+    requests = settings.read(spark, input_dir, "detail_requests").withColumn("userid", prefixed_key(F.col("n")))
     joined = requests.join(directory, on="userid", how="left")
     hit = F.col("_found").isNotNull()
     for f in ("userid", "name", "surname", "document"):
@@ -134,12 +130,11 @@ def stream_user_names(spark: SparkSession, input_dir: str, output: str | None =
             ),
             "quarantine": lambda b: b.where(~hit).select("request_id", "requested_at", "n"),
         },
+        file_format=settings.output_format,
     )
-    q = joined.writeStream.foreachBatch(writer).option("checkpointLocation", f"{cp}/names").trigger(
-        availableNow=True
-    ).start()
-    _run(q, timeout)
-    return read_committed(
+    settings.wait(settings.start(joined.writeStream.foreachBatch(writer), f"{cp}/names"))
+    return read_written(
         spark, f"{out}/sink", "user_names",
         "request_id long, key string, userid string, name string, surname string, document string, value binary",
+        settings.output_format,
     ).select("request_id", "key", *fields)

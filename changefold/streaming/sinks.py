@@ -1,10 +1,10 @@
-"""Micro-batch sinks: retried idempotent batch writes and an upserted table.
+"""Micro-batch sinks for writes that may fail or be repeated.
 
 ``foreachBatch`` hands over each micro-batch with its id; a batch can be handed
-over again after a failure or restart.  Every write here is keyed by that id
-and recorded in a commit log, so writing a batch twice leaves it once.
-Outputs are never deleted: a failed attempt's files stay in their own attempt
-folder, and readers only see committed attempts.
+over again after a failure or restart.  A table whose readers take the newest
+row of each key simply gets the rows again.  Where every row counts, an attempt
+to write a batch has its own folder, and a small marker beside the data names the
+attempt that succeeded.  Outputs are never deleted.
 """
 
 from __future__ import annotations
@@ -14,53 +14,42 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_RETRY_DELAY_SECONDS = 5.0
-COMMITS = "batch_id long, attempt string, next_offsets map<string,long>"
-BEFORE_FIRST_BATCH = -1  # the commit that holds the offsets a topic is read from
+MARKER = "attempt string, next_offsets map<string,long>"
+BEFORE_FIRST_BATCH = -1  # its marker holds the offsets a topic is read from
 
 
-def _commit_log(root: str) -> str:
-    return f"{root}/_commits"
-
-
-def committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """The commit log under ``root``: one row per committed batch (``batch_id``,
-    ``attempt``, and ``next_offsets`` by topic partition if the batch was read
-    from a topic), or None when nothing is committed yet."""
+def read_if_written(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame | None:
+    """The rows at ``path``, or None when nothing has been written there."""
     try:
-        return spark.read.schema(COMMITS).json(_commit_log(root))
+        return spark.read.schema(schema).format(file_format).load(path)
     except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":  # nothing is committed yet
+        if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-def _committed(spark: SparkSession, root: str) -> dict[int, str]:
-    log = committed_batches(spark, root)
-    if log is None:
-        return {}
-    # The commit log holds one small row per batch.
-    return {r.batch_id: r.attempt for r in log.where(F.col("batch_id") > BEFORE_FIRST_BATCH).select("batch_id", "attempt").collect()}
+def batch_marker(spark: SparkSession, root: str, batch_id: int) -> Row | None:
+    """The marker of a written batch; None while the batch is not written."""
+    marker = read_if_written(spark, f"{root}/_written/batch={batch_id}", MARKER, "json")
+    return None if marker is None else marker.first()
 
 
-def _commit(spark: SparkSession, root: str, batch_id: int, attempt: str, next_offsets: dict[str, int] | None = None) -> None:
-    spark.createDataFrame([(batch_id, attempt, next_offsets)], COMMITS).coalesce(1).write.mode(
-        "errorifexists"
-    ).json(f"{_commit_log(root)}/batch={batch_id}-{attempt}")
+def mark_batch(spark: SparkSession, root: str, batch_id: int, attempt: str, next_offsets: dict[str, int] | None = None) -> None:
+    marker = spark.createDataFrame([(attempt, next_offsets)], MARKER).coalesce(1)
+    marker.write.mode("append").json(f"{root}/_written/batch={batch_id}")
 
 
-def read_committed(spark: SparkSession, root: str, output: str, schema: str | None = None) -> DataFrame:
-    """Rows of ``output`` from every committed batch under ``root``."""
-    paths = [f"{root}/{output}/batch={b}/attempt={a}" for b, a in sorted(_committed(spark, root).items())]
-    reader = spark.read.schema(schema) if schema else spark.read
-    if not paths:
-        if schema is None:
-            raise FileNotFoundError(f"no committed batches under {root}")
+def read_written(spark: SparkSession, root: str, output: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """Rows of ``output`` from the successful attempt at every batch under ``root``."""
+    rows = read_if_written(spark, f"{root}/{output}", f"{schema}, batch long, attempt string", file_format)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    return reader.parquet(*paths)
+    markers = spark.read.schema(f"{MARKER}, batch long").json(f"{root}/_written")
+    return rows.join(markers, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 class RetryingBatchWriter:
@@ -69,8 +58,8 @@ class RetryingBatchWriter:
     ``outputs`` maps an output name to a function of the batch DataFrame giving
     the rows to write.  A failed write is retried after ``delay`` seconds, up to
     ``attempts`` times in all (None: without limit); once spent, the error ends
-    the query.  A batch already committed (replayed after a restart) is skipped.
-    ``formats`` names the file format of outputs that are not Parquet;
+    the query.  A batch already written (replayed after a restart) is skipped.
+    ``formats`` names the file format of outputs that have another than ``file_format``;
     ``write(df, path, file_format)`` replaces the write, e.g. to reach another store.
     """
 
@@ -82,27 +71,25 @@ class RetryingBatchWriter:
         attempts: int | None = None,
         write: Callable[[DataFrame, str, str], None] | None = None,
         formats: dict[str, str] | None = None,
+        file_format: str = "parquet",
     ):
         self.root, self.outputs, self.delay, self.attempts = root.rstrip("/"), outputs, delay, attempts
         self.write = write or (lambda df, path, file_format: df.write.format(file_format).mode("errorifexists").save(path))
-        self.formats = formats or {}
+        self.formats, self.file_format = formats or {}, file_format
 
     def __call__(self, batch: DataFrame, batch_id: int, next_offsets: dict[str, int] | None = None) -> None:
         spark = batch.sparkSession
-        if batch_id in _committed(spark, self.root):
-            return
         tried = 0
-        while True:
+        while batch_marker(spark, self.root, batch_id) is None:
             tried += 1
             attempt = uuid.uuid4().hex
             try:
                 batch.persist()
                 for name, rows in self.outputs.items():
                     path = f"{self.root}/{name}/batch={batch_id}/attempt={attempt}"
-                    self.write(rows(batch), path, self.formats.get(name, "parquet"))
-                _commit(spark, self.root, batch_id, attempt, next_offsets)
+                    self.write(rows(batch), path, self.formats.get(name, self.file_format))
+                mark_batch(spark, self.root, batch_id, attempt, next_offsets)
                 batch.unpersist()
-                return
             except Exception:
                 batch.unpersist()
                 if self.attempts is not None and tried >= self.attempts:
@@ -113,8 +100,8 @@ class RetryingBatchWriter:
 class TopicReader:
     """``foreachBatch`` function that passes each record of a topic on to ``writer`` once.
 
-    Every commit holds the next offset of each topic partition, and records below
-    it are redelivered copies, so what is remembered does not grow with the topic.
+    Every marker holds the next offset of each topic partition, and records below
+    it are redelivered copies, so a batch only needs the marker of the one before it.
     A partition's records must come in offset order across micro-batches; within
     one their order is free.  ``start(spark)`` gives the first offset by partition
     (others are read from the earliest record).  It is asked once, before the
@@ -132,12 +119,11 @@ class TopicReader:
 
     def begin(self, spark: SparkSession) -> None:
         """Fixes the start offsets, unless an earlier run has."""
-        if committed_batches(spark, self.writer.root) is None:
-            _commit(spark, self.writer.root, BEFORE_FIRST_BATCH, "start", self.start(spark) if self.start else {})
+        if batch_marker(spark, self.writer.root, BEFORE_FIRST_BATCH) is None:
+            mark_batch(spark, self.writer.root, BEFORE_FIRST_BATCH, "start", self.start(spark) if self.start else {})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        log = committed_batches(batch.sparkSession, self.writer.root)
-        last = log.where(F.col("batch_id") < batch_id).agg(F.max_by("next_offsets", "batch_id")).first()[0] or {}
+        last = batch_marker(batch.sparkSession, self.writer.root, batch_id - 1)["next_offsets"] or {}
         partition = F.col("partition").cast("string")
         due = F.lit(True)
         if last:
@@ -148,51 +134,3 @@ class TopicReader:
         ends = batch.groupBy(partition.alias("p")).agg((F.max("offset") + 1).alias("next")).collect()
         following = last | {r.p: max(r.next, last.get(r.p, 0)) for r in ends}
         self.writer(self.prepare(records), batch_id, following)
-
-
-class VersionedTable:
-    """A keyed table kept current by upserting micro-batches.
-
-    A batch writes only the rows of its own keys; readers take, for each key, the
-    row with the highest ``seq`` of all batches.  Every ``merge_every`` batches
-    the stored rows are merged into one batch, and older ones are no longer read.
-    So replays and redelivered old records change nothing, and deletes stay as
-    tombstones (``deleted``, if the table has that column), so that an older
-    upsert arriving later cannot bring a key back.
-    """
-
-    MERGED = "merged-"
-
-    def __init__(self, root: str, key: list[str], schema: str, merge_every: int = 100):
-        self.root, self.key, self.schema, self.merge_every = root.rstrip("/"), key, schema, merge_every
-        self.columns = [c.split(" ")[0] for c in schema.split(", ")]
-
-    def _live_batches(self, committed: dict[int, str]) -> dict[int, str]:
-        """The last merged batch and all after it."""
-        first = max((b for b, attempt in committed.items() if attempt.startswith(self.MERGED)), default=BEFORE_FIRST_BATCH)
-        return {b: attempt for b, attempt in committed.items() if b >= first}
-
-    def _stored(self, spark: SparkSession, batches: dict[int, str]) -> DataFrame:
-        if not batches:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*[f"{self.root}/table/batch={b}/attempt={a}" for b, a in sorted(batches.items())])
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*self.columns), "seq").alias("row")).select("row.*")
-
-    def read(self, spark: SparkSession, with_tombstones: bool = False) -> DataFrame:
-        rows = self._latest(self._stored(spark, self._live_batches(_committed(spark, self.root))))
-        return rows if with_tombstones else rows.where(~F.col("deleted")).drop("deleted")
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Applies ``changes`` (at most one row per key); a batch already committed is skipped."""
-        spark = changes.sparkSession
-        committed = _committed(spark, self.root)
-        if batch_id in committed:
-            return
-        rows, attempt = changes.select(*self.columns), uuid.uuid4().hex
-        live = self._live_batches(committed)
-        if len(live) >= self.merge_every:
-            rows, attempt = self._latest(self._stored(spark, live).unionByName(rows)), self.MERGED + attempt
-        rows.write.mode("errorifexists").parquet(f"{self.root}/table/batch={batch_id}/attempt={attempt}")
-        _commit(spark, self.root, batch_id, attempt)

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changefold.operators.timeline import USER_SIDE, VIEW_SIDE, rekey_views
-from changefold.streaming.history import _dirs, _run
-from changefold.streaming.sinks import VersionedTable
-from changefold.streaming.sources import capture_input, read_capture_stream
+from changefold.streaming.history import DEFAULTS, _dirs
+from changefold.streaming.sources import StreamSettings
 
 GROUP = ["hour", "regionid", "gender"]
 COUNTS_SCHEMA = "hour long, regionid string, gender string, views long, viewers long"
 STATE_SCHEMA = "regionid string, gender string, counted string, last_user_seq long, last_view_seq long"
-TABLE_SCHEMA = COUNTS_SCHEMA + ", seq long, deleted boolean"
 
 
 def traffic_log(users: DataFrame, views: DataFrame) -> DataFrame:
@@ -64,36 +62,25 @@ def count_views(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def stream_regional_traffic(spark: SparkSession, input_dir: str, output: str | None = None,
-                            max_files_per_trigger: int | None = None, timeout: float | None = None) -> DataFrame:
+                            settings: StreamSettings = DEFAULTS) -> DataFrame:
     """Views and viewers per UTC hour of the view, region and gender.
 
     A view counts under the details that its user has at that moment; both are
     null for users who are unknown or deleted.  Late views count in their own
-    hour.  Micro-batches must bring both topics in ``seq`` order.  Running it
+    hour.  Micro-batches must bring both topics in ``seq`` order.  Each adds its
+    counts to ``<output>/counts`` once, and readers sum them.  Running it
     again with the same ``output`` goes on where it stopped.
     Returns ``hour_start, regionid, gender, views, viewers``.
     """
     out, checkpoint = _dirs(spark, output, "stream_regional_traffic")
-    table = VersionedTable(f"{out}/table", GROUP, TABLE_SCHEMA)
-    users, views = (
-        read_capture_stream(spark, capture_input(input_dir, name), name, max_files_per_trigger) for name in ("user_changes", "view_events")
-    )
+    users, views = (settings.read(spark, input_dir, name) for name in ("user_changes", "view_events"))
     added = traffic_log(users, views).groupBy("key").applyInPandasWithState(
         count_views, COUNTS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        """Replaces the rows of the groups in ``batch`` by their new totals."""
-        stored = table.read(batch.sparkSession).drop("seq").withColumn("changed", F.lit(False))
-        both = stored.unionByName(batch.withColumn("changed", F.lit(True)))
-        totals = both.groupBy(*GROUP).agg(F.sum("views").alias("views"), F.sum("viewers").alias("viewers"), F.max("changed").alias("changed"))
-        table.upsert(totals.where("changed").withColumns({"seq": F.lit(batch_id).cast("long"), "deleted": F.lit(False)}), batch_id)
-
-    _run(
-        added.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint}/table").trigger(availableNow=True).start(),
-        timeout,
-    )
-    return table.read(spark).select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "regionid", "gender", "views", "viewers")
+    settings.wait(settings.append(added, f"{out}/counts", f"{checkpoint}/counts"))
+    counts = settings.written(spark, f"{out}/counts", COUNTS_SCHEMA)
+    totals = counts.groupBy(*GROUP).agg(F.sum("views").alias("views"), F.sum("viewers").alias("viewers"))
+    return totals.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "regionid", "gender", "views", "viewers")
 
 
 # Reference SQL (DuckDB) over the captures registered under their table names.

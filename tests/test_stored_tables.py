@@ -1,35 +1,45 @@
 """Stored tables: replays change nothing, older records never win, deletes
 stay deletes; job iterations keep their own state and output."""
 
+from pyspark.sql import functions as F
+
 from changefold.plans import histories
+from changefold.plans.common import topics
 from changefold.streaming import history as H
-from changefold.streaming.sinks import VersionedTable
+from changefold.streaming.tables import current_rows
 from tests.oracle import compare
 
 SCHEMA = "key string, seq long, v string, deleted boolean"
 
 
-def _rows(spark, data):
-    return spark.createDataFrame(data, SCHEMA)
-
+def test_current_rows(spark, scratch):
+    assert current_rows(spark, scratch, SCHEMA, ["key"]).count() == 0
+    batches = [
+        [("a", 1, "x", False), ("b", 2, "y", False)],
+        [("a", 3, None, True)],
+        [("a", 3, None, True)],  # added again after a failure
+        [("a", 2, "old", False), ("b", 5, "z", False)],  # a's record is older than its delete
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(scratch)
+    assert [tuple(r) for r in current_rows(spark, scratch, SCHEMA, ["key"]).collect()] == [("b", 5, "z")]
 
-def test_versioned_table_rules(spark, scratch):
-    t = VersionedTable(f"{scratch}/t", ["key"], SCHEMA)
-    t.upsert(_rows(spark, [("a", 1, "x", False), ("b", 2, "y", False)]), 0)
-    t.upsert(_rows(spark, [("a", 3, None, True)]), 1)
-    t.upsert(_rows(spark, [("a", 3, None, True)]), 1)  # replayed batch
-    t.upsert(_rows(spark, [("a", 2, "old", False), ("b", 5, "z", False)]), 2)  # a's copy is older than its delete
-    assert sorted((r.key, r.seq, r.v) for r in t.read(spark).collect()) == [("b", 5, "z")]
-    assert {r.key for r in t.read(spark, with_tombstones=True).collect()} == {"a", "b"}
 
+def test_rows_of_a_failed_run_do_not_count(spark, data_root, scratch):
+    from changefold.plans import maintenance
 
-def test_a_batch_writes_only_its_keys_until_batches_are_merged(spark, scratch):
-    t = VersionedTable(f"{scratch}/t", ["key"], SCHEMA, merge_every=2)
-    for batch, key in enumerate(["a", "b", "c", "a"]):
-        t.upsert(_rows(spark, [(key, batch, str(batch), False)]), batch)
-    written = [spark.read.parquet(f"{scratch}/t/table/batch={b}/*").count() for b in range(4)]
-    assert written == [1, 1, 3, 1]
-    assert sorted((r.key, r.v) for r in t.read(spark).collect()) == [("a", "3"), ("b", "1"), ("c", "2")]
+    base = f"{data_root}/sf0.001"
+    wanted = sorted(map(str, maintenance.incremental_user_pageviews(spark, base).collect()))
+    users, views = topics(spark, base)
+    middle = users.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    maintenance.incremental_run(spark, scratch, users.where(F.col("seq") <= middle), views.where(F.col("seq") <= middle), upto=middle)
+    # A later run that stopped before it noted its mark: half of its rows are there, with made-up content.
+    state = spark.read.parquet(f"{scratch}/changes").withColumns({"seq": F.lit(middle + 1), "n_updates": F.lit(99).cast("long")})
+    state.where("key < 'User_5'").write.mode("append").parquet(f"{scratch}/changes")
+    assert maintenance.stored_histories(spark, scratch).count() == spark.read.parquet(f"{scratch}/changes").where("n_updates BETWEEN 1 AND 98").count()
+    top = maintenance.incremental_run(spark, scratch, users, views)
+    assert top == maintenance.high_water(spark, scratch) > middle
+    assert len(maintenance.stored_histories(spark, scratch).collect()) == len(wanted)
 
 
 def test_iterations_are_separate_and_resume(spark, data_root, scratch):

@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from changefold.operators.validation import quarantine
 from changefold.plans import histories
-from changefold.sources.captures import read_table
+from changefold.sources.captures import distinct_records, read_table
 from changefold.streaming import history as H
-from changefold.streaming.sinks import RetryingBatchWriter, read_committed
+from changefold.streaming.sinks import RetryingBatchWriter, read_written
 from changefold.streaming.sources import StreamInput
 from tests.oracle import compare, norm
 
@@ -43,6 +44,11 @@ def test_history_stream_restarts_equal_batch(spark, data_root, scratch):
         spark.read.parquet(u).coalesce(1).write.parquet(f"{land_u}/batch={i}")
         spark.read.parquet(v).coalesce(1).write.parquet(f"{land_v}/batch={i}")
         H.run_history_stream(spark, StreamInput(land_u), StreamInput(land_v), out, cp, "updates")
+    # Redelivered bad records are set aside once.
+    bad = spark.read.schema(H.QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
+    users, views = read_table(spark, base, "user_changes"), read_table(spark, base, "view_events")
+    wanted = distinct_records(quarantine(users, views), within=("topic",))
+    assert Counter(map(tuple, bad.collect())) == Counter(map(tuple, wanted.collect()))
     got = spark.read.schema(H.UPDATES_SCHEMA).parquet(f"{out}/updates")
     ok, msg = compare(got, histories.USER_PAGEVIEWS_UPDATES_SQL, base)
     assert ok, msg
@@ -91,7 +97,7 @@ def test_retrying_writer_writes_each_batch_once(spark, scratch):
     writer(batch, 0)
     writer(batch, 0)  # a replayed batch leaves its rows once
     writer(spark.range(5, 7), 1)
-    assert sorted(r.id for r in read_committed(spark, f"{scratch}/sink", "rows").collect()) == list(range(7))
+    assert sorted(r.id for r in read_written(spark, f"{scratch}/sink", "rows", "id long").collect()) == list(range(7))
 
     always = RetryingBatchWriter(f"{scratch}/sink2", {"rows": lambda b: b}, delay=0.01, attempts=3,
                                  write=lambda df, path, file_format: (_ for _ in ()).throw(IOError("down")))
@@ -126,10 +132,10 @@ def test_report_stream_restart_with_late_copies(spark, data_root, scratch):
     assert calls["n"] >= 3
     # One text line per record, and the undecodable records apart.
     lines = spark.read.text(f"{scratch}/out/sink/lines/*/*")
-    committed = read_committed(spark, f"{scratch}/out/sink", "rows")
+    committed = read_written(spark, f"{scratch}/out/sink", "rows", SR.REPORT_SCHEMA)
     assert sorted(r[0] for r in lines.collect()) == sorted(r.message for r in committed.collect())
     bad = results.decode_topic(spark, base).where("error is not null").join(started, ["partition", "offset"])
-    quarantined = read_committed(spark, f"{scratch}/out/sink", "quarantine")
+    quarantined = read_written(spark, f"{scratch}/out/sink", "quarantine", "partition int, offset long")
     assert sorted(r[:2] for r in quarantined.select("partition", "offset").collect()) == sorted(
         r[:2] for r in bad.select("partition", "offset").collect()
     )
