@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.operators.changelog import filter_table, map_values
 from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, Carry, keyed_scan
 from changefold.plans.common import output_dir
 from changefold.sources.captures import read_table
@@ -58,15 +59,14 @@ def regional_user_changes(spark: SparkSession, input_dir: str, output: str | Non
     )
     moves = keyed_scan(users, "key", ["seq", "partition", "offset"], [Carry("before", "region", before=True)],
                        drop_copies=True, chunk_rows=chunk_rows)
-    now, earlier = F.col("region.regionid"), F.col("before.regionid")
-
-    def change(regionid: Column, deleted: bool) -> Column:
-        fields = [F.when(F.lit(not deleted), F.col(f"value.{f}")).alias(f) for f in ("userid", "gender", "registertime")]
-        return F.struct(regionid.alias("regionid"), "key", "seq", F.lit(deleted).alias("deleted"), *fields)
-
-    left = earlier.isNotNull() & ~earlier.eqNullSafe(now)
-    changes = F.array(F.when(now.isNotNull(), change(now, False)), F.when(left, change(earlier, True)))
-    rows = moves.select(F.explode(F.array_compact(changes)).alias("change")).select("change.*")
+    regions = F.array_distinct(F.array_compact(F.array("region.regionid", "before.regionid")))
+    seen = moves.select("key", "seq", "value", F.explode(regions).alias("regionid"))
+    # For the region that a user has left, or was deleted from, the record is a delete.
+    changes = map_values(
+        filter_table(seen, F.col("value.regionid") == F.col("regionid")),
+        lambda value: F.struct(value["userid"], value["gender"], value["registertime"]),
+    )
+    rows = changes.select("regionid", "key", "seq", F.col("value").isNull().alias("deleted"), "value.*")
     rows.withColumn("region", _region_folder(F.col("regionid"))).write.partitionBy("region").parquet(f"{out}/changes")
     return spark.read.schema(rows.schema).parquet(f"{out}/changes").select(*rows.columns)
 

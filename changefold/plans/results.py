@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from changefold import schemas
 from changefold.functions.text import DEFAULT_APPLICATION, log_json_line, log_text_line, report_message
 from changefold.operators import avro, history
+from changefold.operators.changelog import key_from_bytes, key_to_bytes
 from changefold.plans.common import output_dir, write_table
 from changefold.plans.histories import running_updates
 from changefold.sources.captures import distinct_records, read_table
@@ -178,14 +179,16 @@ def encode_topic_permissive(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def publish_user_pageviews(spark: SparkSession, input_dir: str, output: str | None = None, **opts) -> DataFrame:
     """Every history update as a keyed record framed with registered schema 103,
-    written to the ``user_pageviews`` topic folder under ``output``.
-    Returns ``key, seq, value``."""
+    written to the ``user_pageviews`` topic folder under ``output``, whose keys
+    are bytes as in the topic itself.
+    Returns ``key, seq, value``, the keys as text."""
     out = output_dir(spark, output, "publish_user_pageviews")
     sid = schemas.USER_PAGEVIEWS_SCHEMA_ID
     registry = _registry(spark, input_dir)
     rows = history.running_histories(running_updates(spark, input_dir, **opts))
     topic = rows.select(
-        "key", "seq", avro.encode_framed(F.struct("userid", "pageviews"), sid, registry[sid]).alias("value")
+        key_to_bytes(F.col("key")).alias("key"), "seq",
+        avro.encode_framed(F.struct("userid", "pageviews"), sid, registry[sid]).alias("value"),
     )
     write_table(topic, f"{out}/user_pageviews", ["key", "seq"], append=True)
-    return spark.read.parquet(f"{out}/user_pageviews")
+    return spark.read.parquet(f"{out}/user_pageviews").withColumn("key", key_from_bytes(F.col("key")))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from changefold import schemas
 from changefold.config import checkpoint_root, new_work_dir
 from changefold.operators import avro
+from changefold.operators.changelog import key_from_bytes, key_to_bytes
 from changefold.operators.tables import newest_by_key
 from changefold.operators.timeline import rekey_views
 from changefold.operators.validation import quarantine, valid_users, valid_views
@@ -172,20 +173,22 @@ def stream_table_left_join_updates(spark: SparkSession, input_dir: str, output:
 def stream_publish_user_pageviews(spark: SparkSession, input_dir: str, output: str | None = None,
                                   settings: StreamSettings = DEFAULTS) -> DataFrame:
     """The deployed history job end to end: both topics streamed, every update
-    published to ``<output>/user_pageviews`` as key, seq and a value framed with
+    published to ``<output>/user_pageviews`` as key bytes, seq and a value framed with
     registered schema 103.  Exactly once through the file sink's log."""
     out, cp = _dirs(spark, output, "stream_publish_user_pageviews")
     registry = avro.load_registry(read_table(spark, input_dir, "registry_schemas", settings.input_format))
     sid = schemas.USER_PAGEVIEWS_SCHEMA_ID
     users, views = (settings.read(spark, input_dir, name) for name in ("user_changes", "view_events"))
     rows = history_stream(users, views, "updates").select(
-        "key", "seq", avro.encode_framed(F.struct("userid", "pageviews"), sid, registry[sid]).alias("value")
+        key_to_bytes(F.col("key")).alias("key"), "seq",
+        avro.encode_framed(F.struct("userid", "pageviews"), sid, registry[sid]).alias("value"),
     )
     settings.wait(
         settings.append(rows, f"{out}/user_pageviews", f"{cp}/topic"),
         settings.append(ignored_records(users, views), f"{out}/quarantine", f"{cp}/quarantine"),
     )
-    return settings.written(spark, f"{out}/user_pageviews", "key string, seq long, value binary")
+    rows = settings.written(spark, f"{out}/user_pageviews", "key binary, seq long, value binary")
+    return rows.withColumn("key", key_from_bytes(F.col("key")))
 
 
 def stream_user_pageviews_table(spark: SparkSession, input_dir: str, output: str | None = None,

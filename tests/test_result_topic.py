@@ -129,3 +129,39 @@ def test_lookup_strict_mode(spark, base):
     assert any(r.name is None for r in rows)  # some viewers have no directory row
     with pytest.raises(Exception):
         lookup_dimension(spark, base, strict=True).collect()
+
+
+def test_whole_report_lines(spark, data_root, scratch):
+    # Made-up records; the Avro bodies are written out by hand.
+    frame = bytes.fromhex("0000000067")
+    one_view = frame + bytes.fromhex("0c557365725f39" "02" "02" "043432" "0e50c3a167696e61" "00")  # User_9, {"42": "Página"}
+    no_map = frame + bytes.fromhex("0c557365725f38" "00")  # User_8, null
+    zone = dt.timezone.utc
+    times = [dt.datetime(2026, 3, 1, 7, 47, 59, 726_999, zone), dt.datetime(2026, 12, 31, 23, 59, 59, 4_000, zone)]
+    rows = [(0, 1, times[0], "User_9", one_view), (3, 2, times[1], "User_8", no_map), (3, 3, times[1], "User_8", None), (3, 4, times[1], "x", b"\x01")]
+    columns = {"partition": "int", "offset": "long", "timestamp": "timestamp", "key": "string", "value": "binary"}
+    records = spark.createDataFrame(rows, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    records.write.parquet(f"{scratch}/history_records.parquet")
+    read_table(spark, f"{data_root}/sf0.001", "registry_schemas").write.parquet(f"{scratch}/registry_schemas.parquet")
+
+    first = "UserPageViews received for user User_9, over the pages {42=Página}"
+    second = "UserPageViews received for user User_8, over the pages null"
+    report = results.user_pageviews_report(spark, scratch, f"{scratch}/report", permissive=True)
+    assert sorted(map(tuple, report.collect())) == [(0, 1, "User_9", first), (3, 2, "User_8", second)]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/report/lines").collect()) == sorted([first, second])
+
+    text = results.format_log_text(spark, scratch, f"{scratch}/text", application="shop")
+    assert sorted(map(tuple, text.collect())) == [
+        (0, 1, f"2026/03/01 07:47:59.726 [shop,,] INFO  - {first}"),
+        (3, 2, f"2026/12/31 23:59:59.004 [shop,,] INFO  - {second}"),
+    ]
+    assert spark.read.text(f"{scratch}/text/lines").count() == 2
+
+    logged = {r.offset: json.loads(r.json) for r in results.format_log_json(spark, scratch).collect()}
+    same = {
+        "level": "INFO ", "dd": {"trace_id": "", "span_id": ""}, "fields": {"application": "report-consumer", "version": ""}, "exception": "",
+    }
+    assert logged == {
+        1: {"timestamp": "2026-03-01T07:47:59.726Z", "message": first, **same},
+        2: {"timestamp": "2026-12-31T23:59:59.004Z", "message": second, **same},
+    }
