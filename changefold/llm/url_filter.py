@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from changefold.llm.common import stored
 
 BITS_PER_KEY = 10
 HASHES = 7
-MOST_KEYS = 50_000_000
+MOST_KEYS = 50_000_000  # of one cascade, which every task holds
 MOST_LEVELS = 64
 DEFAULT_VERDICT = "allow"
 
@@ -39,12 +40,15 @@ def split_url(url: str | None) -> tuple[str, str]:
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in host), slash + path
 
 
-def url_keys(host: str, path: str, lengths: list[int]) -> list[str]:
-    """Keys that would fit a URL, the longest first; ``lengths`` are those of the rules' paths."""
-    if not host:
+def url_keys(host: str, path: str, lengths: list[int], labels: int) -> list[str]:
+    """Keys that would fit a URL, the longest first.
+
+    ``lengths`` are those of the rules' paths, and ``labels`` is the most that a rule's host has.
+    """
+    if not host or not labels:
         return []
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
+    ends = host.rsplit(".", labels)[-labels:]
+    hosts = [".".join(ends[i:]) for i in range(len(ends))]
     return sorted({h + path[:n] for h in hosts for n in lengths if n <= len(path)}, key=lambda k: (-len(k), k))
 
 
@@ -77,8 +81,6 @@ def _bloom(keys: DataFrame, level: int) -> np.ndarray | None:
     n = keys.count()
     if n == 0:
         return None
-    if n > MOST_KEYS:
-        raise ValueError(f"{n} keys are more than a filter sent to every task should hold")
     size = math.ceil(n * BITS_PER_KEY / 64) + 1
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,38 +122,65 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     raise RuntimeError("the cascade did not end; two keys have the same hashes")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url", most_keys: int = MOST_KEYS
+) -> DataFrame:
     """``(id, host, path, rule, verdict)`` for every row of ``pages``.
 
     ``rules`` has the columns ``host``, ``path`` (both not null) and ``verdict``,
     ``allow`` or ``block``.  The longest rule that fits decides, of equally
     long ones the first by text; a rule listed under both verdicts blocks.  A URL without a rule is allowed.  Null URLs,
     and URLs without ``://``, have an empty host and path and no rule.
+
+    More than ``most_keys`` rules are split by hash, and one part after the other is tried.
     """
-    rules = rules.select(F.lower("host").alias("host"), "path", "verdict")
+    rules = stored(rules.select(F.lower("host").alias("host"), "path", "verdict"), "url_filter")
+    labels = rules.agg(F.max(F.size(F.split("host", "[.]")))).first()[0] or 0
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
     urls = pages.select(pages[id_column].alias("id"), pages[url_column].alias("url"))
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"key": [*{k for url in batch["url"] for k in url_keys(*split_url(url), lengths)}]}, dtype=object)
+            yield pd.DataFrame({"key": [*{k for url in batch["url"] for k in url_keys(*split_url(url), lengths, labels)}]}, dtype=object)
 
     universe = stored(urls.select("url").mapInPandas(keys, "key string").distinct(), "url_filter")
-    cascades = {
-        verdict: build_cascade(rules.filter(F.col("verdict") == verdict).select(F.concat("host", "path").alias("key")), universe)
-        for verdict in ("block", "allow")
-    }
-
-    def judge(url: str | None) -> tuple[str, str, str | None, str]:
-        host, path = split_url(url)
-        for key in url_keys(host, path, lengths):
-            for verdict, cascade in cascades.items():
-                if cascade.holds(key):
-                    return host, path, key, verdict
-        return host, path, None, DEFAULT_VERDICT
-
-    @F.pandas_udf("host string, path string, rule string, verdict string")
+    parts = max(1, math.ceil(rules.count() / most_keys))
+    judged = urls.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(None).cast("string")})
+    for part in range(parts):
+        mine = F.crc32(F.col("key").cast("binary")) % parts == part
+        cascades = {
+            verdict: build_cascade(
+                rules.filter(F.col("verdict") == verdict).select(F.concat("host", "path").alias("key")).filter(mine), universe.filter(mine)
+            )
+            for verdict in ("block", "allow")
+        }
+        found = judged.withColumn("found", _first_rule(cascades, lengths, labels, part, parts)("url"))
+        better = F.col("rule").isNull() | (F.struct(-F.length("found.rule"), "found.rule") < F.struct(-F.length("rule"), "rule"))
+        better = F.col("found.rule").isNotNull() & better
+        judged = found.select("id", "url", *[F.when(better, F.col(f"found.{c}")).otherwise(F.col(c)).alias(c) for c in ("rule", "verdict")])
+        if parts > 1:
+            judged = stored(judged, "url_filter")  # so that no task holds two cascades
+
+    @F.pandas_udf("host string, path string")
+    def split(urls: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([split_url(u) for u in urls], columns=["host", "path"], dtype=object)
+
+    return judged.withColumn("parts", split("url")).select("id", "parts.*", "rule", F.coalesce("verdict", F.lit(DEFAULT_VERDICT)).alias("verdict"))
+
+
+def _first_rule(cascades: dict[str, Cascade], lengths: list[int], labels: int, part: int, parts: int) -> Callable[[str], Column]:
+    """The longest rule in ``cascades`` that fits a URL, and its verdict; both null if there is none."""
+
+    def first(url: str | None) -> tuple[str | None, str | None]:
+        for key in url_keys(*split_url(url), lengths, labels):
+            if crc32(key.encode()) % parts == part:
+                for verdict, cascade in cascades.items():
+                    if cascade.holds(key):
+                        return key, verdict
+        return None, None
+
+    @F.pandas_udf("rule string, verdict string")
     def run(urls: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([judge(u) for u in urls], columns=["host", "path", "rule", "verdict"], dtype=object)
+        return pd.DataFrame([first(u) for u in urls], columns=["rule", "verdict"], dtype=object)
 
-    return urls.select("id", run("url").alias("found")).select("id", "found.*")
+    return run

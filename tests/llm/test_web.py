@@ -4,18 +4,21 @@ import base64
 import hashlib
 import random
 
+import pytest
+
 from changefold.llm import url_filter, warc
 
 
-def test_rules_equal_trying_each(spark):
+@pytest.mark.parametrize("most_keys", [7, url_filter.MOST_KEYS])  # 7: several cascades
+def test_rules_equal_trying_each(spark, most_keys):
     rng = random.Random(8)
     hosts = [f"{a}.{b}" for a in "abcdefgh" for b in ("example", "sub.example", "test")] + ["example", "notexample"]
     rules = [(rng.choice(hosts), rng.choice(["/", "/x/", "/x", "/y/z", ""]), rng.choice(["allow", "block"])) for _ in range(60)]
     urls = [f"http://{rng.choice(['', 'www.'])}{rng.choice(hosts)}{rng.choice(['', '/', '/x/1', '/xy', '/y/z?q=/x/', '?a', '#/x/'])}" for _ in range(2000)]
-    urls += [None, "", "no scheme/x", "://", "HTTP://A.Example/x/É", "http://" + "a." * 300 + "example/x/", urls[0]]
+    urls += [None, "", "no scheme/x", "://", "HTTP://A.Example/x/É", "http://" + "a." * 500_000 + "example/x/", urls[0]]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, host string")
     table = spark.createDataFrame(rules, "host string, path string, verdict string")
-    for r in url_filter.judge_urls(pages, table).collect():
+    for r in url_filter.judge_urls(pages, table, most_keys=most_keys).collect():
         fits = {(h + p, v) for h, p, v in rules if r.host and (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p)}
         longest = min((k for k, _ in fits), key=lambda k: (-len(k), k), default=None)
         verdicts = {v for k, v in fits if k == longest}
