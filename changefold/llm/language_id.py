@@ -3,14 +3,14 @@
 A text becomes a normalised TF-IDF vector of its letter n-grams, hashed to a
 fixed number of places.  Labelled texts of each language are clustered, as one
 language can be written in several ways; a text gets the language of the
-centroid with the largest cosine.  A text that is further from every centroid
-than labelled texts of its length ever are is rejected.
+centroid with the largest cosine.  A text that is clearly further from every
+centroid than nearly all labelled texts of its length is rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,8 @@ PLACES = 1 << 13
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS = 4
-LEAST_IN_CLASS = 30
+FLOOR_QUANTILE = 0.001
+FLOOR_MARGIN = 0.5
 BLOCK_CHARS = 1 << 22
 
 
@@ -64,6 +65,7 @@ def tfidf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def size_class(counts: np.ndarray) -> int:
+    """Texts of one class differ in length by less than two times."""
     return int(counts.sum()).bit_length()
 
 
@@ -109,8 +111,9 @@ def train(
 ) -> LanguageModel:
     """A model of the labels in ``labelled``; rows without text or label teach nothing.
 
-    N-gram statistics cover all rows.  Clusters are fitted on about
-    ``sample_per_language`` different texts of each label.
+    N-gram statistics and the floors below which texts are rejected cover all
+    rows.  Clusters are fitted on about ``sample_per_language`` different texts
+    of each label.
     """
     rows = labelled.select(labelled[text_column].alias("text"), labelled[label_column].alias("lang")).filter(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
@@ -135,26 +138,17 @@ def train(
         letters = Letters()
         for batch in batches:
             counts = [ngram_counts(text, letters) for text in batch["text"]]
-            found = [(lang, size_class(c), tfidf(c, idf).tobytes()) for lang, c in zip(batch["lang"], counts) if c.any()]
-            yield pd.DataFrame(found, columns=["lang", "size", "vector"])
+            found = [(lang, tfidf(c, idf).tobytes()) for lang, c in zip(batch["lang"], counts) if c.any()]
+            yield pd.DataFrame(found, columns=["lang", "vector"])
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         points = np.stack([np.frombuffer(v, dtype=np.float32) for v in group["vector"]])
-        centres = cluster(points, centroids)
-        closest = np.max(points @ centres.T, axis=1)
-        return pd.DataFrame(
-            {
-                "lang": [group["lang"].iloc[0]],
-                "centres": [centres.astype(np.float32).tobytes()],
-                "sizes": [group["size"].tolist()],
-                "closest": [closest.astype(float).tolist()],
-            }
-        )
+        return pd.DataFrame({"lang": [group["lang"].iloc[0]], "centres": [cluster(points, centroids).astype(np.float32).tobytes()]})
 
     fitted = (
-        sample.mapInPandas(vectors, "lang string, size int, vector binary")
+        sample.mapInPandas(vectors, "lang string, vector binary")
         .groupBy("lang")
-        .applyInPandas(fit, "lang string, centres binary, sizes array<int>, closest array<double>")
+        .applyInPandas(fit, "lang string, centres binary")
         .orderBy("lang")
         .collect()
     )
@@ -162,20 +156,31 @@ def train(
         return LanguageModel([], np.zeros((0, PLACES), dtype=np.float32), idf, np.zeros(1))
     centres = [np.frombuffer(r["centres"], dtype=np.float32).reshape(-1, PLACES) for r in fitted]
     languages = [r["lang"] for r, c in zip(fitted, centres) for _ in range(len(c))]
-    classes = np.concatenate([r["sizes"] for r in fitted])
-    closest = np.concatenate([r["closest"] for r in fitted])
-    return LanguageModel(languages, np.concatenate(centres), idf, _floors(classes, closest))
+    model = LanguageModel(languages, np.concatenate(centres), idf, np.zeros(1))
+    return replace(model, floors=_floors(rows, model))
 
 
-def _floors(classes: np.ndarray, closest: np.ndarray) -> np.ndarray:
-    """Half the least cosine among labelled texts of a class or longer ones.
+def _floors(rows: DataFrame, model: LanguageModel) -> np.ndarray:
+    """For each size class, a cosine below which next to none of the labelled texts lie.
 
-    Longer texts come closer to their centroid, so a class with too few texts
-    takes the floor of the next shorter one; the shortest reject nothing.
+    It comes from all labelled texts of at least half the length of the class:
+    longer texts are closer to their centroid, so they do not lower it.
     """
-    floors = np.zeros(int(classes.max()) + 1)
-    for c in range(1, len(floors)):
-        floors[c] = closest[classes >= c].min() / 2 if (classes == c).sum() >= LEAST_IN_CLASS else floors[c - 1]
+
+    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        letters = Letters()
+        for batch in batches:
+            counts = [ngram_counts(text, letters) for text in batch["text"]]
+            found = [(size_class(c), int(1000 * (model.centroids @ tfidf(c, model.idf)).max())) for c in counts if c.any()]
+            yield pd.DataFrame(found, columns=["size", "score"])
+
+    # At most a thousand rows for each doubling of the length.
+    tally = rows.select("text").mapInPandas(scores, "size int, score int").groupBy("size", "score").count().toPandas().sort_values("score")
+    floors = np.zeros(int(tally["size"].max()) + 1)
+    for size in range(1, len(floors)):
+        texts = tally[tally["size"] >= size - 1]
+        below = texts["count"].cumsum().to_numpy()
+        floors[size] = FLOOR_MARGIN * max(0, texts["score"].iloc[np.searchsorted(below, FLOOR_QUANTILE * below[-1])]) / 1000
     return floors
 
 
