@@ -16,7 +16,7 @@ ship_code_with_tasks()
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are in none of the known languages."""
+    """Drops documents that are in none of the known languages, and those without a letter."""
     return docs.filter(~language_id.predict(docs["text"], queries.language_model(docs))["rejected"])
 
 
