@@ -26,6 +26,7 @@ JOBS = {
     "user_pageviews_named": named.user_pageviews_named,
     "regional_user_changes": activity.regional_user_changes,
     "audit_user_pageviews": audit.audit_user_pageviews,
+    "repair_user_pageviews": audit.repair_user_pageviews,
     "erase_deleted_users": erasure.erase_deleted_users,
     "publish_user_pageviews": results.publish_user_pageviews,
     "user_pageviews_report": results.user_pageviews_report,

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from changefold.plans.audit import audit_user_pageviews, compare_histories
+from changefold.plans.audit import audit_user_pageviews, compare_histories, repair_user_pageviews
 from changefold.plans.erasure import USER_TABLES, erase_deleted_users
 from changefold.plans.histories import user_pageviews
 from changefold.plans.results import decode_topic, history_current_table
@@ -40,6 +40,25 @@ def test_audit(spark, data_root, folder):
     assert len(got) == len(rows) and set(got) == rows
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_repair(spark, data_root, scratch, folder):
+    base, copy = f"{data_root}/{folder}", f"{scratch}/repaired"
+    expected, published = (
+        {r.key: (r.userid, r.pageviews) for r in table(spark, base).collect()} for table in (user_pageviews, history_current_table)
+    )
+    wanted = [(k, False, *expected[k]) for k in expected if published.get(k) != expected[k]]
+    wanted += [(k, True, None, None) for k in published.keys() - expected.keys()]
+    got = [tuple(r) for r in repair_user_pageviews(spark, base, copy).collect()]
+    assert wanted and sorted(got, key=str) == sorted(wanted, key=str)
+    # The repaired topic keeps all earlier records, and nothing is left to repair.
+    before, after = read_table(spark, base, "history_records"), read_table(spark, copy, "history_records")
+    assert after.count() == before.count() + len(got) and before.exceptAll(after).isEmpty()
+    for name in ("user_changes", "view_events", "registry_schemas"):
+        read_table(spark, base, name).write.parquet(f"{copy}/{name}.parquet")
+    assert {r.status for r in audit_user_pageviews(spark, copy).collect()} == {"equal"}
+    assert repair_user_pageviews(spark, copy, topic=f"{copy}/history_records.parquet").isEmpty()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_erasure(spark, data_root, scratch, folder):
     base = f"{data_root}/{folder}"
