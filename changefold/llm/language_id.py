@@ -137,7 +137,7 @@ def train(
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = Letters()
         for batch in batches:
-            counts = [ngram_counts(text, letters) for text in batch["text"]]
+            counts = (ngram_counts(text, letters) for text in batch["text"])
             found = [(lang, tfidf(c, idf).tobytes()) for lang, c in zip(batch["lang"], counts) if c.any()]
             yield pd.DataFrame(found, columns=["lang", "vector"])
 
@@ -170,7 +170,7 @@ def _floors(rows: DataFrame, model: LanguageModel) -> np.ndarray:
     def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters = Letters()
         for batch in batches:
-            counts = [ngram_counts(text, letters) for text in batch["text"]]
+            counts = (ngram_counts(text, letters) for text in batch["text"])  # of one text at a time
             found = [(size_class(c), int(1000 * (model.centroids @ tfidf(c, model.idf)).max())) for c in counts if c.any()]
             yield pd.DataFrame(found, columns=["size", "score"])
 
