@@ -70,8 +70,10 @@ def contained_items(
         return words.select("id", "text_hash", shingle_hashes("words", shingle_words).alias("found"))
 
     # explode_outer: for explode, the optimizer would first compute every array's size in a filter
+    shingles = shingled(rows).select("id", "text_hash", F.explode_outer("found").alias("shingle"))
+    # Sketches can be too many to broadcast.  The filter keeps nearly all shingles out of that shuffle.
     touched = (
-        shingled(rows).select("id", "text_hash", F.explode_outer("found").alias("shingle"))
+        with_test(shingles, bit_filter(sketches, F.col("shingle")), F.col("shingle"), "likely").filter("likely")
         .join(sketches, "shingle")
         .select("id", "text_hash", "item")
         .distinct()

@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefold.llm.bit_filter import bit_filter, with_test
 from changefold.llm.common import stored, whole_text
 
 END = "\r\n\r\n"
 DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PAGE_URN = "urn:page:"
+LARGE_GROUPS = 1000  # fewer groups than this can each hold more than that part of the rows
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -47,6 +49,24 @@ def _record(kind: Column, record_id: Column, url: Column, date: str, content_typ
     return F.concat(head, F.lit(END), block)
 
 
+def _with_first(rows: DataFrame, least_bytes: int) -> DataFrame:
+    """``rows`` with ``first``, the smallest id that has the payload; null where no other row shares it.
+
+    Only rows with a repeated payload are joined, and those of the most frequent
+    payloads without a shuffle, so most payloads never leave their task.
+    """
+    groups = rows.filter(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    repeated = stored(groups.filter("copies > 1"), "warc")
+    is_large = F.col("copies") > (repeated.agg(F.sum("copies")).first()[0] or 0) / LARGE_GROUPS
+    large = F.broadcast(repeated.filter(is_large).select("digest", "first"))
+    number = F.xxhash64("digest")
+    rows = with_test(rows.join(large, "digest", "left"), bit_filter(repeated, number), number, "perhaps")
+    # A clear bit is certain.  A row whose bit another payload has set finds no group and keeps a null.
+    settled = ~F.col("perhaps") | F.col("first").isNotNull()
+    others = rows.filter(~settled).drop("first").join(repeated.select("digest", "first"), "digest", "left")
+    return rows.filter(settled).unionByName(others).drop("perhaps")
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -71,14 +91,7 @@ def write_archives(
         F.octet_length(payload).alias("bytes"),
         sha1_base32(payload).alias("digest"),
     )
-    repeated = (
-        rows.filter(F.col("bytes") >= least_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        .filter("n > 1")
-        .select(F.col("digest").alias("seen"), "first")
-    )
-    rows = rows.join(stored(repeated, "warc"), (F.col("digest") == F.col("seen")) & (F.col("bytes") >= least_revisit_bytes), "left")
+    rows = _with_first(rows, least_revisit_bytes)
     is_revisit = F.coalesce(F.col("first") != F.col("id"), F.lit(False))
     rows = rows.withColumn("request", F.concat(F.lit("urn:uuid:"), F.expr("uuid()")))
 
