@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from changefold.plans import activity, details, histories, maintenance, named, tables, topics
+from changefold.plans import activity, audience, details, histories, maintenance, named, tables, topics
 from tests.oracle import compare
 
 QUERIES = {
@@ -37,6 +37,7 @@ QUERIES = {
     "user_pageviews_named": (named.user_pageviews_named, named.USER_PAGEVIEWS_NAMED_SQL),
     "user_visits": (activity.user_visits, activity.USER_VISITS_SQL),
     "regional_user_changes": (activity.regional_user_changes, activity.REGIONAL_USER_CHANGES_SQL),
+    "user_retention": (audience.user_retention, audience.USER_RETENTION_SQL),
     "merge_user_changes": (maintenance.merge_user_changes, tables.LATEST_BY_KEY_SQL),
     "incremental_user_pageviews": (maintenance.incremental_user_pageviews, histories.USER_PAGEVIEWS_SQL),
 }
