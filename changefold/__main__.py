@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 
 from changefold.config import build_session, ship_code_with_tasks
-from changefold.plans import activity, audience, audit, details, erasure, histories, maintenance, named, results, tables, topics
+from changefold.plans import activity, audience, audit, details, erasure, histories, maintenance, named, pseudonyms, results, tables, topics
 from changefold.streaming import history as stream_history
 from changefold.streaming import named as stream_named
 from changefold.streaming import results as stream_results
@@ -29,6 +29,7 @@ JOBS = {
     "audit_user_pageviews": audit.audit_user_pageviews,
     "repair_user_pageviews": audit.repair_user_pageviews,
     "erase_deleted_users": erasure.erase_deleted_users,
+    "pseudonymize_users": pseudonyms.pseudonymize_users,
     "publish_user_pageviews": results.publish_user_pageviews,
     "user_pageviews_report": results.user_pageviews_report,
     "read_schema_versions": results.read_schema_versions,
