@@ -86,3 +86,13 @@ def test_encode_long_string_length(spark):
     out = _hex(spark, [(1, "a" * 100, "", "")],
                "registertime long, userid string, regionid string, gender string", 101, USERS)
     assert out[0] == "0000000065" + "02" + "C801" + "61" * 100 + "00" + "00"
+
+
+def test_large_values_are_decoded_in_small_parts():
+    import pyarrow as pa
+
+    values = [b"x" * n for n in (400, 0, 500, 200, 5000, 1, 2)] + [None]
+    batch = pa.RecordBatch.from_pydict({"value": pa.array(values, pa.binary())})
+    parts = [part.column("value").to_pylist() for part in avro.parts_by_size(batch, "value", 1000)]
+    assert parts == [values[:3], values[3:4], values[4:5], values[5:]]
+    assert list(avro.parts_by_size(batch.slice(0, 0), "value")) == []
