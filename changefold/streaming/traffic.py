@@ -1,64 +1,69 @@
-"""Hourly page views and viewers per region and gender, kept current as both topics stream in."""
+"""Hourly page views and viewers per region and gender, kept current as both topics stream in.
 
-from __future__ import annotations
+Each micro-batch is scanned as a batch job, so that the records of a very active
+user are shared among tasks.  What it has to know of earlier ones, the newest
+details of each user and the last ``seq`` of each topic, is stored with the counts.
+"""
 
-import json
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from changefold.operators.timeline import USER_SIDE, VIEW_SIDE, rekey_views
+from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, Carry, keyed_scan
+from changefold.operators.tables import newest_by_key
+from changefold.operators.timeline import STATE_SIDE, USER_SIDE, VIEW_SIDE, rekey_views
 from changefold.streaming.history import DEFAULTS, _dirs
+from changefold.streaming.sinks import RetryingBatchWriter, read_written
 from changefold.streaming.sources import StreamSettings
 
 GROUP = ["hour", "regionid", "gender"]
-COUNTS_SCHEMA = "hour long, regionid string, gender string, views long, viewers long"
-STATE_SCHEMA = "regionid string, gender string, counted string, last_user_seq long, last_view_seq long"
+COUNTS_SCHEMA = "hour long, regionid string, gender string, key string, views long"
+STATE_SCHEMA = (
+    "key string, number long, details struct<regionid:string,gender:string>, last_user_seq long, last_view_seq long"
+)
 
 
 def traffic_log(users: DataFrame, views: DataFrame) -> DataFrame:
-    """Users records and page views by user id; ``hour`` counts UTC hours since 1970."""
+    """Users records, with the ``details`` they set, and page views by user id; ``hour`` counts UTC hours since 1970."""
     u = users.where("key IS NOT NULL").select(
-        "key", "seq", F.lit(USER_SIDE).alias("side"), F.lit(0).cast("long").alias("hour"), "value.regionid", "value.gender"
+        "key", "seq", F.lit(USER_SIDE).alias("side"), F.lit(None).cast("long").alias("hour"),
+        F.struct("value.regionid", "value.gender").alias("details"),
     )
-    none = F.lit(None).cast("string")
     v = rekey_views(views).select(
         "key", "seq", F.lit(VIEW_SIDE).alias("side"), F.floor(F.unix_seconds("timestamp") / 3600).cast("long").alias("hour"),
-        none.alias("regionid"), none.alias("gender"),
+        F.lit(None).cast("struct<regionid:string,gender:string>").alias("details"),
     )
     return u.unionByName(v)
 
 
-def count_views(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a user's new records add to each group.
+def new_records(log: DataFrame, state: DataFrame) -> DataFrame:
+    """``log`` without redelivered copies of records that ``state`` has taken in."""
+    last = F.when(F.col("side") == USER_SIDE, F.col("last_user_seq")).otherwise(F.col("last_view_seq"))
+    seen = log.join(state.select("key", "last_user_seq", "last_view_seq"), "key", "left")
+    return seen.where(last.isNull() | (F.col("seq") > last)).select(*log.columns)
 
-    The state holds the user's present details, the groups that count the user
-    as a viewer, and the last ``seq`` of each topic, by which copies are known.
-    """
-    rows = []
-    for batch in batches:
-        rows.extend(batch[["seq", "side", *GROUP]].to_numpy(dtype=object).tolist())
-    region, gender, text, *last = state.get if state.exists else (None, None, "[]", None, None)
-    counted = {tuple(group) for group in json.loads(text)}
-    added: dict[tuple, list[int]] = {}
-    for seq, side, hour, new_region, new_gender in sorted(rows, key=lambda row: row[0]):
-        if last[side] is not None and seq <= last[side]:
-            continue
-        last[side] = seq
-        if side == USER_SIDE:
-            region, gender = new_region, new_gender
-            continue
-        group = (hour, region, gender)
-        counts = added.setdefault(group, [0, 0])
-        counts[0] += 1
-        counts[1] += group not in counted
-        counted.add(group)
-    state.update((region, gender, json.dumps(list(counted)), *last))
-    if added:
-        yield pd.DataFrame([(*group, *counts) for group, counts in added.items()], columns=[*GROUP, "views", "viewers"])
+
+def count_views(log: DataFrame, state: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The views of each user by hour, under the details that the user had at each view."""
+    known = state.join(log.select("key").distinct(), "key", "left_semi").select(
+        "key", F.lit(-1).cast("long").alias("seq"), F.lit(STATE_SIDE).alias("side"), F.lit(None).cast("long").alias("hour"), "details"
+    )
+    scanned = keyed_scan(new_records(log, state).unionByName(known), "key", ["seq", "side"], [Carry("present", "details")],
+                         drop_copies=True, chunk_rows=chunk_rows)
+    views = scanned.where(F.col("side") == VIEW_SIDE).select("hour", "present.regionid", "present.gender", "key")
+    return views.groupBy(*GROUP, "key").agg(F.count(F.lit(1)).alias("views"))
+
+
+def next_state(log: DataFrame, state: DataFrame, number: int) -> DataFrame:
+    """The state of each user in ``log`` after it, as of micro-batch ``number``."""
+    seqs = [F.max(F.when(F.col("side") == side, F.col("seq"))).alias(name) for side, name in ((USER_SIDE, "user_seq"), (VIEW_SIDE, "view_seq"))]
+    is_user = F.when(F.col("side") == USER_SIDE, F.col("seq"))
+    added = new_records(log, state).groupBy("key").agg(F.max_by("details", is_user).alias("set"), *seqs)
+    return added.join(state, "key", "left").select(
+        "key", F.lit(number).cast("long").alias("number"), F.coalesce("set", "details").alias("details"),
+        F.coalesce("user_seq", "last_user_seq").alias("last_user_seq"), F.coalesce("view_seq", "last_view_seq").alias("last_view_seq"),
+    )
 
 
 def stream_regional_traffic(spark: SparkSession, input_dir: str, output: str | None = None,
@@ -68,18 +73,26 @@ def stream_regional_traffic(spark: SparkSession, input_dir: str, output: str | N
     A view counts under the details that its user has at that moment; both are
     null for users who are unknown or deleted.  Late views count in their own
     hour.  Micro-batches must bring both topics in ``seq`` order.  Each adds its
-    counts to ``<output>/counts`` once, and readers sum them.  Running it
+    counts by user to ``<output>/counts`` once, and readers sum them.  Running it
     again with the same ``output`` goes on where it stopped.
     Returns ``hour_start, regionid, gender, views, viewers``.
     """
     out, checkpoint = _dirs(spark, output, "stream_regional_traffic")
     users, views = (settings.read(spark, input_dir, name) for name in ("user_changes", "view_events"))
-    added = traffic_log(users, views).groupBy("key").applyInPandasWithState(
-        count_views, COUNTS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    settings.wait(settings.append(added, f"{out}/counts", f"{checkpoint}/counts"))
-    counts = settings.written(spark, f"{out}/counts", COUNTS_SCHEMA)
-    totals = counts.groupBy(*GROUP).agg(F.sum("views").alias("views"), F.sum("viewers").alias("viewers"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        state = newest_by_key(read_written(session, out, "state", STATE_SCHEMA), ["key"], "number")
+        writer = RetryingBatchWriter(
+            out, {"counts": lambda log: count_views(log, state), "state": lambda log: next_state(log, state, batch_id)},
+            attempts=1, formats={"state": "parquet"}, file_format=settings.output_format,
+        )
+        writer(batch, batch_id)
+
+    settings.wait(settings.start(traffic_log(users, views).writeStream.foreachBatch(add), f"{checkpoint}/counts"))
+    counts = read_written(spark, out, "counts", COUNTS_SCHEMA, settings.output_format)
+    by_user = counts.groupBy(*GROUP, "key").agg(F.sum("views").alias("views"))
+    totals = by_user.groupBy(*GROUP).agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("viewers"))
     return totals.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "regionid", "gender", "views", "viewers")
 
 
