@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, Carry, keyed_scan
 from changefold.operators.tables import newest_by_key
 from changefold.operators.timeline import STATE_SIDE, USER_SIDE, VIEW_SIDE, rekey_views
+from changefold.streaming.fold import new_records
 from changefold.streaming.history import DEFAULTS, _dirs
 from changefold.streaming.sinks import RetryingBatchWriter, read_written
 from changefold.streaming.sources import StreamSettings
@@ -37,13 +38,6 @@ def traffic_log(users: DataFrame, views: DataFrame) -> DataFrame:
     return u.unionByName(v)
 
 
-def new_records(log: DataFrame, state: DataFrame) -> DataFrame:
-    """``log`` without redelivered copies of records that ``state`` has taken in."""
-    last = F.when(F.col("side") == USER_SIDE, F.col("last_user_seq")).otherwise(F.col("last_view_seq"))
-    seen = log.join(state.select("key", "last_user_seq", "last_view_seq"), "key", "left")
-    return seen.where(last.isNull() | (F.col("seq") > last)).select(*log.columns)
-
-
 def count_views(log: DataFrame, state: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The views of each user by hour, under the details that the user had at each view."""
     known = state.join(log.select("key").distinct(), "key", "left_semi").select(
