@@ -1,10 +1,10 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Phrases are mined as relations.  The first one has a row for every word, sorted
-by text and place; places skip one where a piece of text ends, so words of
-different pieces are never neighbours.  A relation merged with itself at
-adjacent places gives the phrases with one more word.  These are grouped and
-counted, and only occurrences of frequent groups go on to the next length.
+Texts are read once for each length of phrases, as runs of words that follow each
+other in a piece of text.  Runs are never stored: only counts are shuffled.  Most
+runs of words are rare, so those of each length but the last are first counted by
+a hash, which takes little room.  What may be frequent is then counted by its
+words, and only runs made of such phrases are counted at the next length.
 """
 
 from __future__ import annotations
@@ -16,63 +16,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.llm.bit_filter import bit_filter, with_test
-from changefold.llm.common import by_key, merged_by_key, sorted_table, stored, whole_text
+from changefold.llm.common import stored, whole_text
 
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 OTHER_LANGUAGE = "und"
 JOB = "phrases"
 
 
-def word_occurrences(docs: DataFrame, text_column: str = "text", group_column: str = "lang") -> DataFrame:
-    """``(doc, place, lang, phrase)`` for every word, in buckets of ``doc`` that are sorted by place.
+def _names(words: int) -> list[str]:
+    return [f"w{i}" for i in range(1, words + 1)]
+
+
+def word_runs(docs: DataFrame, words: int, text_column: str = "text", group_column: str = "lang") -> DataFrame:
+    """``(lang, w1, w2, ...)`` for every ``words`` words that follow each other in a piece of text, overlaps included.
 
     A-Z count as lower case, and words end at blanks and tabs.  A null group
     counts as ``und``, a null text as empty.
     """
-    texts = docs.select(
-        F.monotonically_increasing_id().alias("doc"),
-        F.coalesce(docs[group_column], F.lit(OTHER_LANGUAGE)).alias("lang"),
-        whole_text(docs, text_column).alias("text"),
+    folded = F.translate(
+        whole_text(docs, text_column), string.ascii_uppercase + PIECE_ENDS, string.ascii_lowercase + "\n" * len(PIECE_ENDS)
     )
-    folded = F.translate("text", string.ascii_uppercase + PIECE_ENDS, string.ascii_lowercase + "\n" * len(PIECE_ENDS))
-    words = F.split(F.replace(folded, F.lit("\n"), F.lit(" \n ")), "[ \t]+")
-    # Texts are dealt to their buckets before they become many rows.
-    rows = by_key(texts, "doc").select("doc", "lang", F.posexplode(words).alias("place", "phrase"))
-    return sorted_table(rows.filter(~F.col("phrase").isin("", "\n")), "doc", ["doc", "place"], JOB, dealt=True)
-
-
-def _code() -> Column:
-    return F.xxhash64("lang", "phrase")
+    # The end of a piece stands among the words as one of its own.
+    every = F.array_remove(F.split(F.replace(folded, F.lit("\n"), F.lit(" \n ")), "[ \t]+"), "")
+    texts = docs.select(F.coalesce(docs[group_column], F.lit(OTHER_LANGUAGE)).alias("lang"), every.alias("words"))
+    following = [F.slice("words", i, F.size("words")) for i in range(2, words + 1)]
+    runs = texts.select("lang", F.inline(F.arrays_zip("words", *following)).alias(*_names(words)))
+    return runs.filter(reduce(Column.__and__, [F.col(w) != "\n" for w in _names(words)]))
 
 
-def _only(occurrences: DataFrame, codes: DataFrame) -> DataFrame:
-    """The occurrences of the groups in ``codes(code)``, and few others that share a bit with one."""
-    members = stored(bit_filter(codes, F.col("code")), JOB)
-    return with_test(occurrences, members, _code(), "perhaps").filter("perhaps").drop("perhaps")
+def _code(words: list[str]) -> Column:
+    return F.xxhash64("lang", *words)
 
 
-def _extended(occurrences: DataFrame) -> DataFrame:
-    """Phrases with one more word: each one merged with that at the next place."""
-    following = occurrences.select("doc", (F.col("place") - 1).alias("place"), F.substring_index("phrase", " ", -1).alias("word"))
-    return occurrences.join(following.hint("merge"), ["doc", "place"]).select("doc", "place", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"))
+def _only(runs: DataFrame, members: DataFrame, words: list[str]) -> DataFrame:
+    """The runs whose ``words`` are in the bit filter ``members``, and few others that share a bit with one."""
+    return with_test(runs, members, _code(words), "perhaps").filter("perhaps").drop("perhaps")
 
 
-def phrase_counts(occurrences: DataFrame, min_count: int = 10, max_words: int = 3) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(
+    docs: DataFrame, text_column: str = "text", group_column: str = "lang", min_count: int = 10, max_words: int = 3
+) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, words, count)`` of all phrases up to ``max_words`` words that
     occur ``min_count`` times, overlaps included, and ``(lang, n)``, the number of all words."""
     frequent = F.col("count") >= min_count
-    every = stored(occurrences.groupBy("lang", "phrase").count(), JOB)
+    every = stored(word_runs(docs, 1, text_column, group_column).groupBy("lang", F.col("w1").alias("phrase")).count(), JOB)
     totals = every.groupBy("lang").agg(F.sum("count").alias("n"))
     counts = [every.filter(frequent).withColumn("words", F.lit(1))]
-    kept = _only(occurrences, counts[0].select(_code().alias("code")))
+    members = None
     for words in range(2, max_words + 1):
-        with merged_by_key(occurrences.sparkSession):
-            longer = _extended(kept)
-            if words < max_words:
-                # Most groups are rare.  Counted by a hash they take little room; what stays is counted by its words.
-                codes = longer.groupBy(_code().alias("code")).count().filter(frequent)
-                longer = kept = sorted_table(_only(longer, codes), "doc", ["doc", "place"], JOB, dealt=True)
-            counts.append(stored(longer.groupBy("lang", "phrase").count().filter(frequent).withColumn("words", F.lit(words)), JOB))
+        names = _names(words)
+        runs = word_runs(docs, words, text_column, group_column)
+        if members is not None:
+            runs = _only(_only(runs, members, names[:-1]), members, names[1:])
+        if words < max_words:
+            codes = runs.groupBy(_code(names).alias("code")).count().filter(frequent)
+            members = stored(bit_filter(codes, F.col("code")), JOB)
+            runs = _only(runs, members, names)
+        found = runs.groupBy("lang", F.concat_ws(" ", *names).alias("phrase")).count().filter(frequent)
+        counts.append(stored(found.withColumn("words", F.lit(words)), JOB))
     return reduce(DataFrame.unionByName, counts), totals
 
 
@@ -100,7 +101,7 @@ def mine_phrases(
     contains it and occurs at least ``absorbed_percent`` as often.  Equal scores
     go by ``a``, then by the phrase.  Every row counts, also if it repeats another.
     """
-    counts, totals = phrase_counts(word_occurrences(docs, text_column, group_column), min_count, max_words)
+    counts, totals = phrase_counts(docs, text_column, group_column, min_count, max_words)
     counts = stored(counts, JOB)
     phrases = counts.filter("words > 1").select("lang", "phrase", "words", F.col("count").alias("a"))
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from changefold.config import new_work_dir
 from changefold.llm import phrases, queries
 
 SCHEMA = "lang string, text string, phrase string, place int"
@@ -65,6 +66,20 @@ def test_phrases_of_an_empty_table(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_counts_are_stored(spark, monkeypatch):
+    folders = []
+
+    def noted(session, job):
+        folders.append(new_work_dir(session, job))
+        return folders[-1]
+
+    monkeypatch.setattr("changefold.llm.common.new_work_dir", noted)
+    df = spark.createDataFrame([("en", "to be or not to be " * 500)], "lang string, text string")
+    assert phrases.mine_phrases(df).count() > 0
+    # Four words and few phrases, however often they occur.
+    assert folders and all(spark.read.parquet(path).count() < 20 for path in folders)
+
+
 def test_phrase_query_equals_a_plain_count(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("lang", "text").collect()
     got = queries.document_phrases(spark, f"{data_root}/odd").collect()
