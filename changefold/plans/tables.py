@@ -47,9 +47,9 @@ def table_left_join_updates(
 
 def _write_buckets(df: DataFrame, n: int, path: str) -> None:
     # All rows of a bucket go to one task, so each bucket folder gets one part,
-    # sorted by key then seq.
+    # sorted by key then seq.  No task gets a second bucket.
     (
-        df.repartition(n, "bucket")
+        df.repartitionById(n, "bucket")
         .sortWithinPartitions("bucket", "key", "seq")
         .write.mode("errorifexists")
         .partitionBy("bucket")

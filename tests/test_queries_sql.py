@@ -2,6 +2,7 @@
 the odd tables (nulls, repeated rows, repeated keys)."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,11 @@ def test_equal_keys_of_both_sides_meet_in_one_bucket(spark, data_root):
     per_key = rows.groupBy("key").agg(F.count_distinct("bucket").alias("buckets"), F.count_distinct("side").alias("sides"))
     assert per_key.where("buckets > 1").isEmpty() and not per_key.where("sides = 2").isEmpty()
     assert {r.bucket for r in rows.select("bucket").distinct().collect()} == {0, 1, 2, 3}
+
+
+def test_each_bucket_is_sorted_by_a_task_of_its_own(spark, data_root, scratch):
+    tables.rekey_views(spark, f"{data_root}/sf0.001", scratch)
+    files = spark.read.parquet(f"{scratch}/views").select("bucket", F.input_file_name().alias("file")).distinct()
+    # A part's name starts with the number of the task that wrote it.
+    tasks = {r.bucket: re.search(r"/part-(\d+)", r.file)[1] for r in files.collect()}
+    assert len(tasks) == tables.DEFAULT_BUCKETS == len(set(tasks.values())) == files.count()
