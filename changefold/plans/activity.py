@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.operators.changelog import filter_table, map_values
-from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, Carry, keyed_scan
+from changefold.operators.keyed_scan import DEFAULT_CHUNK_ROWS, Carry, apart_from_hot_keys, keyed_scan
 from changefold.plans.common import output_dir
 from changefold.sources.captures import read_table
 
@@ -21,8 +23,12 @@ def user_visits(spark: SparkSession, input_dir: str, idle_minutes: int = 30, chu
         F.col("value.userid").alias("userid"), F.col("value.pageid").alias("pageid"),
         F.unix_micros("timestamp").alias("t"), "seq", "partition", "offset",
     )
+    return reduce(DataFrame.unionByName, [_visits(part, idle_minutes) for part in apart_from_hot_keys(views, "userid", "t", chunk_rows)])
+
+
+def _visits(views: DataFrame, idle_minutes: int) -> DataFrame:
     order = ["t", "seq", "partition", "offset"]
-    timed = keyed_scan(views, "userid", order, [Carry("before", "t", "max", before=True)], drop_copies=True, chunk_rows=chunk_rows)
+    timed = keyed_scan(views, "userid", order, [Carry("before", "t", "max", before=True)], drop_copies=True, chunk_rows=None)
     starts = F.col("before").isNull() | (F.col("t") - F.col("before") > idle_minutes * 60_000_000)
     marked = timed.withColumn("start", F.when(starts, F.col("t")))
     in_visits = keyed_scan(marked, "userid", order, [Carry("visit", "start", "max")], chunk_rows=None)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changefold.operators import history
-from changefold.operators.keyed_scan import hot_key_chunks
+from changefold.operators.keyed_scan import Carry, apart_from_hot_keys, hot_key_chunks, keyed_scan
 from changefold.operators.timeline import join_timeline, join_updates
 from changefold.plans import histories
 from changefold.sources.captures import read_table
@@ -119,3 +119,19 @@ def test_running_ranges_are_cut_by_updates(spark, scratch):
     rows = history.running_histories(cut)
     assert _rows(rows) == _rows(history.running_histories(histories.updates(spark, scratch)))
     assert max(len(r.pageviews or {}) for r in rows.collect()) == 300
+
+
+def test_only_hot_keys_are_dealt_out_again(spark):
+    rows = spark.createDataFrame([("hot", o) for o in range(300)] + [("calm", o) for o in range(20)], "key string, seq long")
+    ordinary, hot = apart_from_hot_keys(rows, "key", "seq", chunk_rows=100)
+    assert ordinary.columns == ["key", "seq"] and {r.key for r in ordinary.collect()} == {"calm"}
+    assert hot.count() == 300 and hot.select("chunk").distinct().count() == 3
+    assert len(apart_from_hot_keys(rows, "key", "seq", chunk_rows=300)) == 1
+
+
+def test_scans_exchange_carried_columns_once(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None)], "key string, seq long, set string")
+    scanned = keyed_scan(rows, "key", ["seq"], [Carry("now", "set"), Carry("was", "set", before=True)])
+    assert [tuple(r) for r in scanned.orderBy("seq").collect()] == [("a", 1, "x", "x", None), ("a", 2, None, "x", "x")]
+    exchange = next(line for line in scanned._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in line)
+    assert "_last_" not in exchange
