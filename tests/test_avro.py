@@ -96,3 +96,12 @@ def test_large_values_are_decoded_in_small_parts():
     parts = [part.column("value").to_pylist() for part in avro.parts_by_size(batch, "value", 1000)]
     assert parts == [values[:3], values[3:4], values[4:5], values[5:]]
     assert list(avro.parts_by_size(batch.slice(0, 0), "value")) == []
+
+
+def test_strings_of_all_lengths_round_trip(spark):
+    # Lengths take one byte below 64, two below 8192, then three.
+    pages = {"k" * n + "é": "v" * n for n in (0, 61, 62, 63, 64, 8191, 8192)} | {str(i): "" for i in range(70)}
+    rows = [("é" * 32, pages), ("", {})]
+    values = _hex(spark, rows, "userid string, pageviews map<string,string>", 103, HISTORY)
+    decoded = [avro.decode_value(bytes.fromhex(v), REGISTRY) for v in values]
+    assert decoded == [(103, {"userid": userid, "pageviews": views}, None) for userid, views in rows]
